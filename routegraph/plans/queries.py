@@ -602,3 +602,49 @@ def stale_revisions(spark, base_dir):
 
 def redelivered_revisions(spark, base_dir):
     return revisions.redelivered(read_revisions(spark, base_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_folders(spark, name: str) -> tuple[str, str]:
+    from routegraph.session import fresh_folder
+
+    root = fresh_folder(spark, name)
+    return root, f"{root}/_progress"
+
+
+def stream_station_table(spark, base_dir):
+    """Station table kept by a stream over the stop files (run to the end of input)."""
+    from routegraph.streaming import jobs
+
+    root, progress = _stream_folders(spark, "stream_station_table")
+    jobs.start_station_table(jobs.stop_stream(spark, base_dir), f"{root}/stations", progress).awaitTermination()
+    return spark.read.parquet(f"{root}/stations")
+
+
+def stream_stations_per_line(spark, base_dir):
+    from routegraph.streaming import jobs
+
+    root, progress = _stream_folders(spark, "stream_stations_per_line")
+    jobs.start_stations_per_line(jobs.stop_stream(spark, base_dir), f"{root}/lines", progress).awaitTermination()
+    return spark.read.parquet(f"{root}/lines")
+
+
+def stream_directed_edges(spark, base_dir):
+    from routegraph.streaming import jobs
+
+    root, progress = _stream_folders(spark, "stream_directed_edges")
+    jobs.start_directed_edges(jobs.stop_stream(spark, base_dir), root, progress).awaitTermination()
+    return spark.read.parquet(f"{root}/edges")
+
+
+def stop_revisions_stream(spark, base_dir):
+    from routegraph.streaming import jobs
+
+    root, progress = _stream_folders(spark, "stop_revisions_stream")
+    q = jobs.start_current_stops(
+        jobs.revision_stream(spark, base_dir), read_route_stops(spark, base_dir), root, progress
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/current")
