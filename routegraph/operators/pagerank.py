@@ -113,11 +113,6 @@ def pagerank(
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    n = vertices.count()
-    if n == 0:
-        empty = vertices.select("key", F.lit(0.0).alias("pagerank")).limit(0)
-        return PageRankResult(empty, 0, 0.0)
-
     edges_p = _normalised_edges(edges, hot_out_edges, salts).checkpoint(eager=True)
     fanout = edges_p.groupBy(F.col("src").alias("key")).agg(F.max("salt").alias("_top"))
     info = (
@@ -130,8 +125,15 @@ def pagerank(
         )
         .checkpoint(eager=True)
     )
+    counts = info.agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), 1)).alias("d")
+    ).first()
+    n = int(counts["n"])
+    if n == 0:
+        empty = info.select("key", F.lit(0.0).alias("pagerank"))
+        return PageRankResult(empty, 0, 0.0)
     state = info.withColumn("r", F.lit(1.0 / n))
-    dangling_mass = info.where("dangling").count() / n
+    dangling_mass = int(counts["d"]) / n
     total = 1.0
 
     exact = rounds is not None
