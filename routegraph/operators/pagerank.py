@@ -113,7 +113,14 @@ def pagerank(
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    edges_p = _normalised_edges(edges, hot_out_edges, salts).checkpoint(eager=True)
+    # Partitioned and sorted once by the join key, so rounds reuse the layout
+    # (a checkpoint keeps partitioning and ordering) and only ranks move.
+    edges_p = (
+        _normalised_edges(edges, hot_out_edges, salts)
+        .repartition("src", "salt")
+        .sortWithinPartitions("src", "salt")
+        .checkpoint(eager=True)
+    )
     fanout = edges_p.groupBy(F.col("src").alias("key")).agg(F.max("salt").alias("_top"))
     info = (
         vertices.select("key")
