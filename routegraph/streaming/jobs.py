@@ -127,12 +127,9 @@ def start_directed_edges(stops: DataFrame, root: str, checkpoint: str,
                          "line", "src_key", "dst_key")
                 .agg(F.count(F.lit(1)).alias("n"))
             )
-            # Buckets whose lines now have no pair must be emptied too.
-            cleared = spark.createDataFrame([], per_line.schema)
-            for b in touched:
-                cleared = cleared.unionByName(
-                    spark.createDataFrame([(b, None, None, None, 0)], per_line.schema)
-                )
+            # A marker row per touched bucket, so a bucket whose lines lost
+            # every pair is still rewritten (markers have n = 0 and are ignored).
+            cleared = spark.createDataFrame([(b, None, None, None, 0) for b in touched], per_line.schema)
             (
                 per_line.unionByName(cleared)
                 .write.mode("overwrite")
