@@ -12,8 +12,10 @@ bucket).  The window then runs per (group, bucket), so a long group is spread
 over many tasks.  A small table with one row per bucket of a long group - its
 row count and its first row - gives every bucket its offset in the group and
 gives the last row of a bucket its successor, the first row of the next
-non-empty bucket.  Buckets come from exact aggregates, so every re-execution
-(a retried task, a second branch of the plan) cuts the same buckets.
+non-empty bucket.  That table is read from the same window pass as the
+rows, so the input is scanned once for the group sizes and once for the
+window.  Buckets come from exact aggregates, so every re-execution (a
+retried task, a second branch of the plan) cuts the same buckets.
 
 ``global_position`` numbers rows 1..n in a total order: a range-partitioned
 sort, tagged with each row's partition and index and checkpointed so that
@@ -93,11 +95,13 @@ def link_sequence(
     )
 
     w = Window.partitionBy(group, "_bucket").orderBy(missing, value, tiebreak)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     linked = tagged.select(
         "*",
         *[F.lead(c).over(w).alias(f"_in_{i}") for i, c in enumerate(carry)],
         F.lead(F.lit(True)).over(w).isNotNull().alias("_in_bucket"),
         F.row_number().over(w).alias("_local"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
     )
     extra_short = [F.col("_local").cast("int").alias(position)] if position else []
     short = linked.where(~F.col("_long")).select(
@@ -107,18 +111,16 @@ def link_sequence(
         *extra_short,
     )
 
-    # One row per bucket of a long group; its window spans one group's buckets.
-    head = F.min(
-        F.struct(missing.alias("_m"), F.col(value).alias("_v"), F.col(tiebreak).alias("_t"),
-                 *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
-    )
-    buckets = (
-        tagged.where("_long")
-        .groupBy(group, "_bucket")
-        .agg(head.alias("_head"), F.count(F.lit(1)).alias("_n"))
+    # One row per bucket of a long group (its first row and its size), read
+    # from the same window pass; its window spans one group's buckets.
+    heads = linked.where(F.col("_long") & (F.col("_local") == 1)).select(
+        group,
+        "_bucket",
+        F.struct(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]).alias("_head"),
+        "_n",
     )
     bw = Window.partitionBy(group).orderBy("_bucket")
-    bucket_info = buckets.select(
+    bucket_info = heads.select(
         group,
         "_bucket",
         F.lead("_head").over(bw).alias("_next_head"),
