@@ -15,6 +15,7 @@ from routegraph.operators import cleaning, dashboard, graph, rankings, revisions
 from routegraph.operators.ordering import global_position
 from routegraph.plans.network import Network
 from routegraph.sources.tables import read_palette, read_revisions, read_route_stops
+from routegraph.sources.versions import read_latest
 
 # ---------------------------------------------------------------- loading
 
@@ -620,7 +621,7 @@ def stream_station_table(spark, base_dir):
 
     root, progress = _stream_folders(spark, "stream_station_table")
     jobs.start_station_table(jobs.stop_stream(spark, base_dir), f"{root}/stations", progress).awaitTermination()
-    return spark.read.parquet(f"{root}/stations")
+    return read_latest(spark, f"{root}/stations")
 
 
 def stream_stations_per_line(spark, base_dir):
@@ -628,7 +629,7 @@ def stream_stations_per_line(spark, base_dir):
 
     root, progress = _stream_folders(spark, "stream_stations_per_line")
     jobs.start_stations_per_line(jobs.stop_stream(spark, base_dir), f"{root}/lines", progress).awaitTermination()
-    return spark.read.parquet(f"{root}/lines")
+    return read_latest(spark, f"{root}/lines")
 
 
 def stream_directed_edges(spark, base_dir):
@@ -636,7 +637,7 @@ def stream_directed_edges(spark, base_dir):
 
     root, progress = _stream_folders(spark, "stream_directed_edges")
     jobs.start_directed_edges(jobs.stop_stream(spark, base_dir), root, progress).awaitTermination()
-    return spark.read.parquet(f"{root}/edges")
+    return read_latest(spark, f"{root}/edges")
 
 
 def stop_revisions_stream(spark, base_dir):
@@ -647,4 +648,4 @@ def stop_revisions_stream(spark, base_dir):
         jobs.revision_stream(spark, base_dir), read_route_stops(spark, base_dir), root, progress
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/current")
+    return read_latest(spark, f"{root}/current")

@@ -2,19 +2,24 @@
 
 * ``station_table``: a streaming aggregation per station key (first name by
   smallest row id, mean coordinates, set of lines); Spark's state store keeps
-  the running aggregates, and each micro-batch rewrites the current table.
+  the running aggregates, and each micro-batch writes the current table as a
+  new version (see ``routegraph.sources.versions``).
 * ``stations_per_line``: streaming de-duplication of (line, name) followed by
   a count per line.
 * ``directed_edges``: a late stop can fall between two stops of its line,
   replacing their pair with two pairs, so edge weights can go down.  Each
-  micro-batch stores its stops partitioned by a hash bucket of the line,
-  re-pairs only the buckets it touched, rewrites those buckets of the
-  per-line pair counts (dynamic partition overwrite) and re-sums the edges.
-  Every step is keyed by the batch id, so a replayed batch rewrites the same
-  files.
+  micro-batch stores its stops sorted by a hash bucket of the line,
+  re-pairs only the buckets it touched and writes their per-line pair
+  counts as a new version.  A manifest of at most one row per bucket names
+  the newest version of every bucket, and the edges are re-summed from the
+  versions it names.  Every step is a new version keyed by the batch id, so
+  a replayed batch adds an equal attempt and never doubles rows.
 * ``current_stops``: the winning change per row id (latest ``changed_at``,
   then larger ``revision_id``) is a streaming ``max_by`` aggregation; each
-  micro-batch rewrites the winners and the current stop table.
+  micro-batch writes the winners and the current stop table as new versions.
+
+No job deletes or replaces files: outputs are read with
+``versions.read_latest``.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routegraph.functions.names import station_key
 from routegraph.operators import cleaning, graph
 from routegraph.sources.tables import REVISION_SCHEMA, STOP_COLUMNS, STOP_SCHEMA, STOP_TEXT_COLUMNS
+from routegraph.sources.versions import finished_versions, latest_version, write_version
 
 DEFAULT_LINE_BUCKETS = 64
 
@@ -80,7 +86,7 @@ def start_station_table(stops: DataFrame, out: str, checkpoint: str, once: bool
             F.array_sort("lines").alias("lines"),
             F.size("lines").cast("long").alias("num_lines"),
         )
-        table.write.mode("overwrite").parquet(out)
+        write_version(table, out, batch_id)
 
     return _start(agg, "complete", checkpoint, write, once)
 
@@ -99,7 +105,7 @@ def start_stations_per_line(stops: DataFrame, out: str, checkpoint: str, once: b
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        write_version(batch, out, batch_id)
 
     return _start(counts, "complete", checkpoint, write, once)
 
@@ -115,31 +121,37 @@ def start_directed_edges(stops: DataFrame, root: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/stops/batch_id={batch_id}")
+        # Sorted by bucket, so the row-group statistics let a bucket filter
+        # skip most of the stored stops.
+        write_version(batch.sortWithinPartitions("bucket", "line"), f"{root}/stops", batch_id)
         # At most ``buckets`` values reach the driver.
         touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-        if touched:
-            stored = spark.read.parquet(f"{root}/stops").where(F.col("bucket").isin(touched))
-            pairs = graph.line_order(stored.drop("batch_id")).where("_has_next")
-            per_line = (
-                pairs.where(F.col("src_key") != F.col("dst_key"))
-                .groupBy(F.pmod(F.xxhash64("line"), F.lit(buckets)).cast("int").alias("bucket"),
-                         "line", "src_key", "dst_key")
-                .agg(F.count(F.lit(1)).alias("n"))
-            )
-            # A marker row per touched bucket, so a bucket whose lines lost
-            # every pair is still rewritten (markers have n = 0 and are ignored).
-            cleared = spark.createDataFrame([(b, None, None, None, 0) for b in touched], per_line.schema)
-            (
-                per_line.unionByName(cleared)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(f"{root}/line_edges")
-            )
-        line_edges = spark.read.parquet(f"{root}/line_edges").where(F.col("n") > 0)
+        if not touched:
+            return
+        stop_versions = list(finished_versions(spark, f"{root}/stops").values())
+        stored = spark.read.parquet(*stop_versions).where(F.col("bucket").isin(touched))
+        pairs = graph.line_order(stored.drop("bucket")).where("_has_next")
+        per_line = (
+            pairs.where(F.col("src_key") != F.col("dst_key"))
+            .groupBy(F.pmod(F.xxhash64("line"), F.lit(buckets)).cast("int").alias("bucket"),
+                     "line", "src_key", "dst_key")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        # A marker row per touched bucket, so a bucket whose lines lost every
+        # pair still gets a folder in this version (markers have n = 0).
+        markers = spark.createDataFrame([(b, None, None, None, 0) for b in touched], per_line.schema)
+        counts = write_version(per_line.unionByName(markers), f"{root}/line_edges", batch_id, ["bucket"])
+
+        # The manifest has at most ``buckets`` rows, so it is read on the driver.
+        previous = latest_version(spark, f"{root}/manifest")
+        current = {r.bucket: r.path for r in spark.read.parquet(previous).collect()} if previous else {}
+        current.update({b: f"{counts}/bucket={b}" for b in touched})
+        manifest = spark.createDataFrame(sorted(current.items()), "bucket int, path string")
+        write_version(manifest.coalesce(1), f"{root}/manifest", batch_id)
+
+        line_edges = spark.read.parquet(*current.values()).where(F.col("n") > 0)
         edges = line_edges.groupBy("src_key", "dst_key").agg(F.sum("n").cast("long").alias("weight"))
-        edges.write.mode("overwrite").parquet(f"{root}/edges")
+        write_version(edges, f"{root}/edges", batch_id)
 
     return _start(staged, "append", checkpoint, write, once)
 
@@ -157,10 +169,9 @@ def start_current_stops(changes: DataFrame, base_stops: DataFrame, root: str, ch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select("row_id", "w.*").write.mode("overwrite").parquet(f"{root}/winners")
-        won = spark.read.parquet(f"{root}/winners")
+        won = spark.read.parquet(write_version(batch.select("row_id", "w.*"), f"{root}/winners", batch_id))
         kept = base_stops.join(won.select("row_id"), "row_id", "left_anti").select(*STOP_COLUMNS)
         current = kept.unionByName(won.where(F.col("op") != "delete").select(*STOP_COLUMNS))
-        current.write.mode("overwrite").parquet(f"{root}/current")
+        write_version(current, f"{root}/current", batch_id)
 
     return _start(winners, "complete", checkpoint, write, once)

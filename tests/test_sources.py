@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
-from routegraph.sources.sinks import write_csv
+from routegraph.sources.sinks import write_csv, write_parquet
 from routegraph.sources.tables import read_stop_csv
 
 # Made-up stop rows in the published file layout: a quoted comma inside a
@@ -40,3 +42,29 @@ def test_csv_round_trip_keeps_text(spark):
     back = write_csv(df, tempfile.mkdtemp(prefix="rg-csv-out-") + "/t")
     got = {r.i: r.name for r in back.collect()}
     assert got == dict(enumerate(names))
+
+
+def test_versions_pick_one_finished_attempt_per_batch(spark):
+    from routegraph.sources.versions import finished_versions, read_latest, version_path, write_version
+
+    table = tempfile.mkdtemp(prefix="versions-") + "/table"
+    write_version(spark.createDataFrame([(1, "a")], "k int, v string"), table, 0)
+    # A replayed batch 1 writes two equal attempts; readers take one of them.
+    first = write_version(spark.createDataFrame([(1, "b"), (2, "b")], "k int, v string"), table, 1)
+    second = write_version(spark.createDataFrame([(1, "b"), (2, "b")], "k int, v string"), table, 1)
+    # An attempt of batch 2 that never finished: a folder without _SUCCESS.
+    os.makedirs(version_path(table, 2))
+
+    versions = finished_versions(spark, table)
+    assert sorted(versions) == [0, 1]
+    assert versions[1].endswith(min(first, second).rsplit("/", 1)[1])
+    assert sorted(tuple(r) for r in read_latest(spark, table).collect()) == [(1, "b"), (2, "b")]
+
+
+def test_sinks_refuse_an_existing_folder(spark):
+    target = tempfile.mkdtemp(prefix="sink-") + "/out"
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    write_parquet(df, target)
+    with pytest.raises(Exception):
+        write_parquet(df, target)
+    assert spark.read.parquet(target).count() == 1

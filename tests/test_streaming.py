@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from routegraph.operators import cleaning, dashboard, graph, revisions
 from routegraph.plans.network import Network
 from routegraph.sources.tables import read_revisions, read_route_stops
+from routegraph.sources.versions import read_latest
 from routegraph.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -64,7 +65,7 @@ def test_stream_station_table(spark, feeds, small_dir):
         return jobs.start_station_table(stream, f"{out}/stations", progress)
 
     out = _run_twice(spark, feeds, start, "route_stops*.parquet")
-    got = spark.read.parquet(f"{out}/stations")
+    got = read_latest(spark, f"{out}/stations")
     typed = cleaning.coerce_stops(read_route_stops(spark, small_dir))
     expected = Network(typed, cleaning.DIRECTED).stations
     cols = expected.columns
@@ -81,7 +82,7 @@ def test_stream_lines_and_edges(spark, feeds, small_dir):
         f"{lines_out}/lines", f"{lines_out}/_p",
     ).awaitTermination()
     expected = dashboard.stations_per_line(cleaning.clean_stops(typed, cleaning.UNDIRECTED))
-    got = spark.read.parquet(f"{lines_out}/lines")
+    got = read_latest(spark, f"{lines_out}/lines")
     assert_same_rows(_rows(got, expected.columns), _rows(expected, expected.columns))
 
     edges_out = tempfile.mkdtemp(prefix="rg-edges-")
@@ -90,7 +91,7 @@ def test_stream_lines_and_edges(spark, feeds, small_dir):
         edges_out, f"{edges_out}/_p", buckets=4,
     ).awaitTermination()
     expected = Network(typed, cleaning.DIRECTED).edges
-    got = spark.read.parquet(f"{edges_out}/edges")
+    got = read_latest(spark, f"{edges_out}/edges")
     assert_same_rows(_rows(got, expected.columns), _rows(expected, expected.columns))
 
 
@@ -102,5 +103,5 @@ def test_stream_current_stops(spark, feeds, small_dir):
         jobs.revision_stream(spark, first, files_per_batch=1), base, out, f"{out}/_p"
     ).awaitTermination()
     expected = revisions.merge_changes(base, read_revisions(spark, small_dir))
-    got = spark.read.parquet(f"{out}/current")
+    got = read_latest(spark, f"{out}/current")
     assert_same_rows(_rows(got, expected.columns), _rows(expected, expected.columns))
