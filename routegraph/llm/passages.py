@@ -135,7 +135,11 @@ def _answer(asked: pa.Table) -> pa.Table:
     blobs = [np.frombuffer(blob, np.uint32) for blob in asked.column("keys").to_pylist()]
     every = np.sort(np.concatenate(blobs))
     shared = np.unique(every[1:][every[1:] == every[:-1]])
-    answers = [np.intersect1d(blob, shared).tobytes() for blob in blobs]
+    answers = []
+    for blob in blobs:
+        at = np.minimum(np.searchsorted(shared, blob), max(len(shared) - 1, 0))
+        known = blob[shared[at] == blob] if len(shared) else blob[:0]
+        answers.append(known[np.append(True, known[1:] != known[:-1])[: len(known)]].tobytes())
     return pa.table({"task": asked.column("task"), "_slice": asked.column("_slice"), "keys": pa.array(answers, pa.binary())})
 
 
