@@ -175,7 +175,7 @@ def station_degrees(stations: DataFrame, edges: DataFrame) -> DataFrame:
 
 def isolated(stations: DataFrame, edges: DataFrame) -> DataFrame:
     """Stations that are neither end of any edge."""
-    ends = edges.select(F.explode(F.array("src_key", "dst_key")).alias("station_key"))
+    ends = edges.select(F.explode(F.array("src_key", "dst_key")).alias("station_key")).distinct()
     return stations.join(ends, "station_key", "left_anti")
 
 

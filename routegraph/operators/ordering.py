@@ -5,15 +5,13 @@ partitioned by line.  A plain ``Window.partitionBy(line)`` sends every row of
 a line to one task, so one very long line (or one line holding a large share
 of all rows) becomes a single straggler task that must sort it alone.
 
-``link_sequence`` keeps ordinary groups whole but cuts every group with more
-than ``bucket_rows`` rows into contiguous buckets of its sort value
-(equal-width ranges between the group's minimum and maximum, nulls in a last
-bucket).  The window then runs per (group, bucket), so a long group is spread
-over many tasks.  A small table with one row per bucket of a long group - its
-row count and its first row - gives every bucket its offset in the group and
-gives the last row of a bucket its successor, the first row of the next
-non-empty bucket.  Buckets come from exact aggregates, so every re-execution
-(a retried task, a second branch of the plan) cuts the same buckets.
+``link_sequence`` windows ordinary groups whole, so each row is read and sorted
+once.  Groups with more than ``bucket_rows`` rows are range-partitioned by their
+full sort key, which includes the unique tie-break: outliers, equal values and
+missing values all split evenly.  The window then runs per (group, partition),
+and a small table with the first row and the size of each partition links the
+partitions of a group.  The partitions are checkpointed, so every later read sees
+the same ones.
 
 ``global_position`` numbers rows 1..n in a total order: a range-partitioned
 sort, tagged with each row's partition and index and checkpointed so that
@@ -22,9 +20,13 @@ every later read sees the same partitions, plus one offset per partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegraph.session import checkpoint_dir
+
 DEFAULT_BUCKET_ROWS = 1_000_000
 
 
@@ -44,11 +46,15 @@ def link_sequence(
     unique ``tiebreak``.  Every input row is returned with ``prefix + c`` per
     carried column (null on the last row of a group), a boolean
     ``_has_next`` and, if ``position`` is given, its 1-based position in the
-    group.  ``bucket_rows=None`` uses one window partition per group.
+    group.  ``bucket_rows=None`` uses one window partition per group; otherwise a job
+    looks for longer groups first.
     """
     nexts = [prefix + c for c in carry]
     missing = F.col(value).isNull()
-    if bucket_rows is None:
+    long_groups = None
+    if bucket_rows is not None:
+        long_groups = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > bucket_rows).select(group)
+    if long_groups is None or long_groups.isEmpty():
         w = Window.partitionBy(group).orderBy(missing, value, tiebreak)
         extra = [F.row_number().over(w).cast("int").alias(position)] if position else []
         return df.select(
@@ -58,40 +64,15 @@ def link_sequence(
             *extra,
         )
 
-    # Long groups: at most rows / bucket_rows of them, so this table is bounded.
-    long_groups = (
-        df.groupBy(group)
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min(value).alias("_lo"),
-            F.max(value).alias("_hi"),
-        )
-        .where(F.col("_rows") > bucket_rows)
-        .select(
-            group,
-            F.ceil(F.col("_rows") / F.lit(bucket_rows)).cast("long").alias("_nb"),
-            "_lo",
-            "_hi",
-        )
-    )
-    width = F.col("_hi") - F.col("_lo")
-    in_range = F.least(
-        F.col("_nb") - 1,
-        F.floor((F.col(value) - F.col("_lo")) / width * F.col("_nb")).cast("long"),
-    )
-    bucket = (
-        F.when(F.col("_nb").isNull(), F.lit(0).cast("long"))
-        .when(missing, F.col("_nb"))
-        .when(width > 0, in_range)
-        .otherwise(F.lit(0).cast("long"))
-    )
+    checkpoint_dir(df.sparkSession)
+    long_groups = long_groups.checkpoint(eager=True)
+    in_long = df.join(long_groups, group, "left_semi")
+    parts = math.ceil(in_long.count() / bucket_rows) + 1
     tagged = (
-        df.join(F.broadcast(long_groups), group, "left")
-        .withColumn("_bucket", bucket)
-        .withColumn("_long", F.col("_nb").isNotNull())
-        .drop("_nb", "_lo", "_hi")
+        in_long.repartitionByRange(parts, group, missing, value, tiebreak)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-
     w = Window.partitionBy(group, "_bucket").orderBy(missing, value, tiebreak)
     linked = tagged.select(
         "*",
@@ -99,12 +80,8 @@ def link_sequence(
         F.lead(F.lit(True)).over(w).isNotNull().alias("_in_bucket"),
         F.row_number().over(w).alias("_local"),
     )
-    extra_short = [F.col("_local").cast("int").alias(position)] if position else []
-    short = linked.where(~F.col("_long")).select(
-        *df.columns,
-        *[F.col(f"_in_{i}").alias(n) for i, n in enumerate(nexts)],
-        F.col("_in_bucket").alias("_has_next"),
-        *extra_short,
+    short = link_sequence(
+        df.join(long_groups, group, "left_anti"), group, value, tiebreak, carry, prefix, position, bucket_rows=None
     )
 
     # One row per bucket of a long group; its window spans one group's buckets.
@@ -113,8 +90,7 @@ def link_sequence(
                  *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
     )
     buckets = (
-        tagged.where("_long")
-        .groupBy(group, "_bucket")
+        tagged.groupBy(group, "_bucket")
         .agg(head.alias("_head"), F.count(F.lit(1)).alias("_n"))
     )
     bw = Window.partitionBy(group).orderBy("_bucket")
@@ -128,8 +104,7 @@ def link_sequence(
     )
     extra_long = [(F.col("_offset") + F.col("_local")).cast("int").alias(position)] if position else []
     long_rows = (
-        linked.where("_long")
-        .join(bucket_info, [group, "_bucket"], "left")
+        linked.join(bucket_info, [group, "_bucket"], "left")
         .select(
             *df.columns,
             *[
@@ -152,8 +127,6 @@ def global_position(df: DataFrame, order: list, name: str) -> DataFrame:
     and in-partition index, so the per-partition counts and the final numbers
     are read from the same, fixed partitions.
     """
-    from routegraph.session import checkpoint_dir
-
     checkpoint_dir(df.sparkSession)
     mask = (1 << 33) - 1
     tagged = (

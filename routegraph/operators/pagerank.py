@@ -25,9 +25,8 @@ to stop needs no extra pass.
 
 Hub vertices with very many out-edges would make one join task handle a
 large share of all edges.  Sources with more than ``hot_out_edges`` edges
-are salted: their edges are spread over ``salts`` buckets by target, and
-their rank row is copied once per bucket.  The table of hot sources has at
-most E / hot_out_edges rows, so broadcasting it is safe.
+are salted: their edges are spread by target over buckets of about that many
+edges, and their rank row is copied once per bucket.
 
 ``rounds=k`` instead applies exactly k textbook updates from ``r = 1/N``,
 one job per round, with the exact dangling mass of every round.
@@ -53,14 +52,15 @@ class PageRankResult:
     last_change: float
 
 
-def _normalised_edges(edges: DataFrame, hot_out_edges: int, salts: int) -> DataFrame:
+def _normalised_edges(edges: DataFrame, hot_out_edges: int) -> DataFrame:
     """(src, salt, dst, p) with p = w / W(src); hot sources get salts."""
     grouped = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out = grouped.groupBy("src").agg(F.sum("w").alias("_W"), F.count(F.lit(1)).alias("_m"))
-    hot = out.where(F.col("_m") > hot_out_edges).select("src", F.lit(salts).alias("_ns"))
+    buckets = F.ceil(F.col("_m") / hot_out_edges).cast("int")
+    hot = out.where(F.col("_m") > hot_out_edges).select("src", buckets.alias("_ns"))
     return (
         grouped.join(out.select("src", "_W"), "src")
-        .join(F.broadcast(hot), "src", "left")
+        .join(hot, "src", "left")
         .select(
             "src",
             F.when(F.col("_ns").isNull(), F.lit(0))
@@ -100,14 +100,13 @@ def pagerank(
     rounds: int | None = None,
     rounds_per_job: int = 6,
     hot_out_edges: int = 100_000,
-    salts: int = 16,
 ) -> PageRankResult:
     """Rank ``vertices`` (column ``key``) over ``edges`` (``src``, ``dst``, ``weight``).
 
     Repeated (src, dst) rows add their weights; edges must only name listed
     vertices.  Without ``rounds``, iterates until no rank changed by more
-    than ``tol`` (relative) over a job's rounds, or ``max_rounds`` rounds;
-    with ``rounds``, applies exactly that many textbook updates.  Returns
+    than ``tol`` (relative) over a job's rounds, and raises an error if that takes
+    more than ``max_rounds`` rounds; with ``rounds``, applies exactly that many textbook updates.  Returns
     ranks summing to 1.  Runs Spark jobs and needs a checkpoint folder
     (see ``routegraph.session``).
     """
@@ -116,7 +115,7 @@ def pagerank(
     # Partitioned and sorted once by the join key, so rounds reuse the layout
     # (a checkpoint keeps partitioning and ordering) and only ranks move.
     edges_p = (
-        _normalised_edges(edges, hot_out_edges, salts)
+        _normalised_edges(edges, hot_out_edges)
         .repartition("src", "salt")
         .sortWithinPartitions("src", "salt")
         .checkpoint(eager=True)
@@ -176,5 +175,9 @@ def pagerank(
         change = max(abs(float(m["qmax"]) / total - 1.0), abs(float(m["qmin"]) / total - 1.0))
         if not exact and change < tol:
             break
+    if cached is not None:
+        cached.unpersist()
+    if not exact and change >= tol:
+        raise RuntimeError(f"ranks still change by {change:.2g} after {done} rounds; raise max_rounds or tol")
     ranks = state.select("key", (F.col("r") / F.lit(total)).alias("pagerank"))
     return PageRankResult(ranks, done, change)

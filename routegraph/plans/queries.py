@@ -256,6 +256,16 @@ def sorted_stats(spark, base_dir):
 # ---------------------------------------------------------------- rankings
 
 
+def line_lengths(spark, base_dir):
+    """Stops, distinct stations and length of each line, to spot cut or doubled lines."""
+    stops = network(spark, base_dir, "directed").stops
+    return stops.groupBy("line").agg(
+        F.count("*").alias("stops"),
+        F.countDistinct(graph.station_key("station_name")).alias("stations"),
+        (F.max("dist_km") - F.min("dist_km")).alias("length_km"),
+    )
+
+
 def busiest_stations(spark, base_dir, k: int = 10):
     stats = network(spark, base_dir, "directed")
     s = stats.stations.select("station_key", "station_name").join(stats.degrees, "station_key")
@@ -509,14 +519,16 @@ def holdout_split(spark, base_dir):
 class TrafficModel:
     """Labelled station statistics, the split and the forest fitted on it."""
 
-    def __init__(self, spark, base_dir, **forest_args):
-        from pyspark import StorageLevel
-
-        labelled = _stats_with_label(spark, base_dir)
-        self.rows = traffic.holdout_split(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, rows: DataFrame, **forest_args):
+        """``rows``: labelled statistics with the columns of ``traffic.holdout_split``."""
+        self.rows = rows
         self.forest_args = forest_args
         self._model = None
 
+    @classmethod
+    def of_network(cls, spark, base_dir, **forest_args) -> "TrafficModel":
+        return cls(traffic.holdout_split(_stats_with_label(spark, base_dir)).persist(), **forest_args)
+
     @property
     def model(self):
         if self._model is None:
@@ -535,8 +547,7 @@ class TrafficModel:
 
     def cross_validated(self) -> DataFrame:
         spark = self.rows.sparkSession
-        k = self.rows.agg(F.max("fold")).first()[0]
-        k = 0 if k is None else int(k) + 1
+        k = min(traffic.MAX_FOLDS, self.rows.count())
         if k < 2:
             return spark.createDataFrame([], "k int, r2_mean double, r2_std double")
         scores = []
@@ -544,7 +555,7 @@ class TrafficModel:
             model = traffic.fit_forest(self.rows.where(F.col("fold") != f), **self.forest_args)
             held = traffic.predict(model, self.rows.where(F.col("fold") == f))
             scores.append(traffic.regression_metrics(held).select(F.lit(f).alias("fold"), "r2"))
-        all_scores = scores[0]
+        all_scores = scores[0]  # a fold without rows or variance has a null r2 and does not count
         for s in scores[1:]:
             all_scores = all_scores.unionByName(s)
         return all_scores.agg(
@@ -556,32 +567,32 @@ class TrafficModel:
 
 def traffic_model_fit(spark, base_dir):
     """Fit the forest and return its per-feature importances (the fitted summary)."""
-    tm = TrafficModel(spark, base_dir)
+    tm = TrafficModel.of_network(spark, base_dir)
     return traffic.feature_importance(tm.model, spark)
 
 
 def holdout_predictions(spark, base_dir):
-    return TrafficModel(spark, base_dir).holdout_predictions()
+    return TrafficModel.of_network(spark, base_dir).holdout_predictions()
 
 
 def holdout_metrics(spark, base_dir):
-    scored = TrafficModel(spark, base_dir).holdout_predictions()
+    scored = TrafficModel.of_network(spark, base_dir).holdout_predictions()
     if scored.isEmpty():
         raise ValueError("no held-out stations: holdout metrics need at least one")
     return traffic.regression_metrics(scored)
 
 
 def cross_validated_r2(spark, base_dir):
-    return TrafficModel(spark, base_dir).cross_validated()
+    return TrafficModel.of_network(spark, base_dir).cross_validated()
 
 
 def feature_importance(spark, base_dir):
-    tm = TrafficModel(spark, base_dir)
+    tm = TrafficModel.of_network(spark, base_dir)
     return traffic.feature_importance(tm.model, spark)
 
 
 def traffic_predictions(spark, base_dir):
-    return TrafficModel(spark, base_dir).scored()
+    return TrafficModel.of_network(spark, base_dir).scored()
 
 
 # ---------------------------------------------------------------- change feed

@@ -94,15 +94,17 @@ def analysis_run(spark: SparkSession, base_dir: str, out_dir: str | None = None)
         "top_pagerank": rankings.top_k(stats, [F.desc("pagerank"), F.asc("station_key")], 10),
     }
     for name, df in reports.items():
-        sinks.write_parquet(df, f"{out}/{name}")
+        columns = [c for c in ("rank", "station_key", "station_name") if c in df.columns]
+        columns += {"busiest_stations": ["degree"], "least_connected": ["degree"], "top_pagerank": ["pagerank"]}.get(name, [])
+        sinks.write_parquet(df.select(columns), f"{out}/{name}")
 
     labelled = traffic.holdout_split(traffic.with_traffic_proxy(stats))
     labelled = sinks.write_parquet(labelled, f"{out}/labelled_stats")
     model = traffic.fit_forest(labelled.where(~F.col("is_test")))
     held = traffic.predict(model, labelled.where("is_test"))
     sinks.write_parquet(traffic.regression_metrics(held), f"{out}/holdout_metrics")
-    tm = q.TrafficModel.__new__(q.TrafficModel)
-    tm.rows, tm.forest_args, tm._model = labelled, {}, model
+    tm = q.TrafficModel(labelled)
+    tm._model = model
     sinks.write_parquet(tm.cross_validated(), f"{out}/cross_validated_r2")
     sinks.write_parquet(traffic.feature_importance(model, spark), f"{out}/feature_importance")
 

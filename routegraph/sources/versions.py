@@ -62,10 +62,38 @@ def finished_versions(spark: SparkSession, table: str) -> dict[int, str]:
     return chosen
 
 
+def _numbered(fs, root) -> list[tuple[int, str]]:
+    """Number and folder of every version, finished or not, in ascending order."""
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(PREFIX):
+            found.append((int(name[len(PREFIX):].split("-", 1)[0]), status.getPath().toString()))
+    return sorted(found)
+
+
 def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest finished version of ``table``, or None."""
-    versions = finished_versions(spark, table)
-    return versions[max(versions)] if versions else None
+    """Folder of the newest finished version of ``table``, or None.
+
+    Looks at versions from the newest back, so old ones cost nothing.
+    """
+    jvm, root, fs = _fs(spark, table)
+    found = _numbered(fs, root)
+    finished = lambda path: fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    for number in sorted({number for number, _ in found}, reverse=True):
+        for path in (path for own, path in found if own == number):
+            if finished(path):
+                return path
+    return None
+
+
+def next_version(spark: SparkSession, table: str) -> str:
+    """A new folder for the version of ``table`` that follows all others."""
+    _, root, fs = _fs(spark, table)
+    found = _numbered(fs, root)
+    return version_path(table, found[-1][0] + 1 if found else 0)
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:

@@ -127,6 +127,8 @@ def start_directed_edges(stops: DataFrame, root: str, checkpoint: str,
         # At most ``buckets`` values reach the driver.
         touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
         if not touched:
+            if latest_version(spark, f"{root}/edges") is None:
+                write_version(spark.createDataFrame([], "src_key string, dst_key string, weight long"), f"{root}/edges", batch_id)
             return
         stop_versions = list(finished_versions(spark, f"{root}/stops").values())
         stored = spark.read.parquet(*stop_versions).where(F.col("bucket").isin(touched))

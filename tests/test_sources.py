@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import types as T
 
 from routegraph.sources.sinks import write_csv, write_parquet
 from routegraph.sources.tables import read_stop_csv
+from routegraph.sources.versions import latest_version, read_latest
 
 # Made-up stop rows in the published file layout: a quoted comma inside a
 # tag, a trailing space, an unparseable number and CRLF line endings.
@@ -45,7 +45,7 @@ def test_csv_round_trip_keeps_text(spark):
 
 
 def test_versions_pick_one_finished_attempt_per_batch(spark):
-    from routegraph.sources.versions import finished_versions, read_latest, version_path, write_version
+    from routegraph.sources.versions import finished_versions, latest_version, read_latest, version_path, write_version
 
     table = tempfile.mkdtemp(prefix="versions-") + "/table"
     write_version(spark.createDataFrame([(1, "a")], "k int, v string"), table, 0)
@@ -61,10 +61,10 @@ def test_versions_pick_one_finished_attempt_per_batch(spark):
     assert sorted(tuple(r) for r in read_latest(spark, table).collect()) == [(1, "b"), (2, "b")]
 
 
-def test_sinks_refuse_an_existing_folder(spark):
+def test_a_second_write_replaces_what_readers_see(spark):
     target = tempfile.mkdtemp(prefix="sink-") + "/out"
-    df = spark.createDataFrame([(1, "a")], "k int, v string")
-    write_parquet(df, target)
-    with pytest.raises(Exception):
-        write_parquet(df, target)
-    assert spark.read.parquet(target).count() == 1
+    write_parquet(spark.createDataFrame([(1, "a")], "k int, v string"), target)
+    again = write_parquet(spark.createDataFrame([(2, " b")], "k int, v string"), target)
+    assert [tuple(r) for r in again.collect()] == [(2, " b")]
+    assert [tuple(r) for r in read_latest(spark, target).collect()] == [(2, " b")]
+    assert latest_version(spark, target).rsplit("/", 1)[1].startswith("batch-")
