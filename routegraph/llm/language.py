@@ -56,7 +56,7 @@ def fit_languages(
     each language from at most ``per_language`` texts."""
     docs = docs.select(id_col, lang_col, text_col).dropna(subset=[lang_col, text_col])
     idf = inverse_frequencies(docs, text_col, bins, LETTERS)
-    labels, counts = sample_counts(docs, lang_col, id_col, text_col, per_language, bins, LETTERS)
+    labels, counts = sample_counts(docs, docs.select(id_col, lang_col), id_col, text_col, per_language, bins, LETTERS)
     rows = weighted(counts, idf)
     languages: list[str] = []
     centroids = [np.zeros((0, bins), np.float32)]

@@ -78,14 +78,17 @@ def _axes(rows: np.ndarray, rank: int) -> np.ndarray:
 
 
 def fit_quality(
-    labelled: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text",
     bins: int = 2048, per_label: int = 2500, rank: int = 64, neighbours: int = 15, sharpness: float = 4.0,
 ) -> QualityModel:
-    """Learn from labelled texts: frequencies from all of them, vectors from at
-    most ``per_label`` texts of each label (0 and 1)."""
-    docs = labelled.select(id_col, label_col, text_col).dropna(subset=[label_col, text_col])
+    """Learn from texts and the labels (0 and 1) of some of them, joined by ``id_col``.
+
+    Frequencies come from all texts, vectors from at most ``per_label`` of each label.
+    """
+    labelled = labels.select(id_col, label_col)
+    docs = docs.select(id_col, text_col)
     idf = inverse_frequencies(docs, text_col, bins, MARKS)
-    labels, counts = sample_counts(docs, label_col, id_col, text_col, per_label, bins, MARKS)
+    labels, counts = sample_counts(docs, labelled, id_col, text_col, per_label, bins, MARKS)
     rows = weighted(counts, idf)
     axes = _axes(rows, rank) if len(rows) else np.zeros((bins, 1), np.float32)
     prior = labelled.agg(F.avg(F.col(label_col).cast("double"))).first()[0]

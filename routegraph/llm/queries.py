@@ -67,8 +67,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """A model of ``labels.quality`` from two thirds of the labelled documents."""
-    labels = labels.where(~in_fold("doc_id", 3, 1)).select("doc_id", "quality")
-    return quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(docs, labels.where(~in_fold("doc_id", 3, 1)))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

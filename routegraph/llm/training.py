@@ -34,19 +34,19 @@ def inverse_frequencies(docs: DataFrame, text_col: str, bins: int, table: np.nda
 
 
 def sample_counts(
-    docs: DataFrame, label_col: str, id_col: str, text_col: str, most: int, bins: int, table: np.ndarray
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, most: int, bins: int, table: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Labels and trigram counts of at most ``most`` rows of each label.
 
-    The rows are those with the smallest hash of id and label, so a rerun takes
-    the same ones.  Only their texts are read into the sample.
+    ``labels`` has two columns, an id and its label.  The rows taken are those with
+    the smallest hash, so a rerun takes the same ones.  Their ids go to all tasks,
+    which is safe because their number is bounded, and no text is shuffled.
     """
-    order = F.xxhash64(F.col(id_col), F.col(label_col))
-    ranked = docs.select(id_col, label_col).distinct().withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(label_col).orderBy(order, id_col))
-    )
-    chosen = ranked.where(F.col("_rank") <= most).select(id_col)
-    rows = docs.join(chosen.distinct(), id_col, "left_semi").select(F.col(label_col).cast("string").alias("label"), text_col)
+    labels = labels.toDF("_id", "_label").dropna().distinct()
+    order = Window.partitionBy("_label").orderBy(F.xxhash64("_id", "_label"), "_id")
+    chosen = labels.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
+    rows = docs.select(id_col, text_col).dropna().join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
+    rows = rows.select(F.col("_label").cast("string").alias("label"), text_col)
 
     def run(batches):
         for batch in batches:
