@@ -30,7 +30,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 #: Entries in each table of words, or of pairs of pieces, that a Python worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
