@@ -62,7 +62,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for written, meant in SPELLINGS:
         text = F.replace(text, F.lit(written), F.lit(meant))
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def known_digests(known: DataFrame) -> DataFrame:
@@ -79,13 +79,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     ``notices``, a sorted array of the licences of single lines.
     """
     if known is None:
-        known = docs.sparkSession.createDataFrame(KNOWN, "license string, text string")
+        digests = F.broadcast(known_digests(docs.sparkSession.createDataFrame(KNOWN, "license string, text string")))
+    else:
+        digests = known_digests(known)
     own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("_text"), F.col(text_col).alias("text"))
     lines = own.select("doc_id", "_text", canonical_lines(F.col("text")).alias("lines"))
     whole = F.struct(F.lit(True).alias("whole"), F.sha2(F.array_join("lines", " "), 256).alias("digest"))
     single = F.transform(F.array_distinct("lines"), lambda line: F.struct(F.lit(False).alias("whole"), F.sha2(line, 256).alias("digest")))
     looked_up = lines.select("doc_id", "_text", F.inline(F.concat(F.array(whole), single)))
-    found = looked_up.join(known_digests(known), "digest").groupBy("doc_id", "_text").agg(
+    found = looked_up.join(digests, "digest").groupBy("doc_id", "_text").agg(
         F.min(F.when(F.col("whole"), F.col("license"))).alias("license"),
         F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"),
     )

@@ -117,13 +117,10 @@ def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch):
     monkeypatch.setattr(neardup, "CHUNK", 3)
     rows = [(r.doc_id, _shingles(r.text, 4)) for r in docs.where("doc_id is not null").distinct().collect()]
     component = {i: i for i, _ in rows}
+    links = [(i, j) for i, a in rows for j, b in rows if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     for _ in rows:
-        for i, a in rows:
-            for j, b in rows:
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    component[i] = component[j] = min(component[i], component[j])
-        if len(rows) > 400:
-            break
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
     found = {r.doc_id: r for r in neardup.near_duplicates(docs, width=4).collect()}
     assert {i: found[i].component_id for i, _ in rows} == component
     assert {i: found[i].n_shingles for i, _ in rows} == {i: len(s) for i, s in rows}
@@ -188,8 +185,8 @@ def test_page_text(spark):
     plain = "<body><div>{}</div><p>own words number {} of this page</p></body>"
     rows = [(1, "http://a.org/1", marked), (2, "http://a.org/2", plain.format(shared, 2)), (3, "http://a.org/3", plain.format(shared, 3)), (4, None, None), (5, "x", "")]
     found = {r.page_id: (r.text, r.n_chars) for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[1] == ("T & U\n\none two\n\nthree", 19)
-    assert found[2][0] == "2 of this page" or found[2][0] == "own words number 2 of this page"
+    assert found[1] == ("T & U\n\none two\n\nthree", 21)
+    assert found[2][0] == "2 of this page"  # both pages begin with the same fourteen words
     assert found[4] == found[5] == ("", 0)
 
 
@@ -203,9 +200,9 @@ def test_language_and_quality_on_held_out_texts(spark):
     found = {r.doc_id: r for r in language.identify_languages(docs.union(odd), learned).collect()}
     assert all(found[i].lang_pred == lang and 0 <= found[i].score <= 1 for i, _, lang, _ in rows if i >= 80)
     assert [found[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3 and found[903].lang_pred in kinds
-    scorer = quality.fit_quality(docs.where("doc_id < 80"))
+    scorer = quality.fit_quality(docs, docs.where("doc_id < 80"))
     scores = {r.doc_id: r.score for r in quality.score_quality(docs.union(odd), scorer).collect()}
     assert all((scores[i] >= 0.5) == good for i, _, _, good in rows if i >= 80)
     assert all(0 <= score <= 1 for score in scores.values())
-    assert {r.score for r in quality.score_quality(odd, quality.fit_quality(docs.limit(0))).collect()} == {0.5}
+    assert {r.score for r in quality.score_quality(odd, quality.fit_quality(docs.limit(0), docs.limit(0))).collect()} == {0.5}
     assert {r.lang_pred for r in language.identify_languages(docs, language.fit_languages(docs.limit(0))).collect()} == {"und"}
