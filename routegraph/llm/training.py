@@ -42,9 +42,14 @@ def sample_counts(
     the smallest hash, so a rerun takes the same ones.  Their ids go to all tasks,
     which is safe because their number is bounded, and no text is shuffled.
     """
-    labels = labels.toDF("_id", "_label").dropna().distinct()
-    order = Window.partitionBy("_label").orderBy(F.xxhash64("_id", "_label"), "_id")
-    chosen = labels.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
+    labels = labels.toDF("_id", "_label").dropna().distinct().withColumn("_order", F.xxhash64("_id", "_label"))
+    labels = labels.withColumn("_bin", F.shiftright("_order", 48))
+    # Counts of 65,536 bins of the hash tell where a label has enough rows, so only those are sorted.
+    earlier = Window.partitionBy("_label").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    filled = labels.groupBy("_label", "_bin").agg(F.count("*").alias("_n")).withColumn("_before", F.sum("_n").over(earlier))
+    first = labels.join(filled.where(F.coalesce("_before", F.lit(0)) < most), ["_label", "_bin"])
+    order = Window.partitionBy("_label").orderBy("_order", "_id")
+    chosen = first.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).select("_id", "_label")
     rows = docs.select(id_col, text_col).dropna().join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
     rows = rows.select(F.col("_label").cast("string").alias("label"), text_col)
 
