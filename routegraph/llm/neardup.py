@@ -42,6 +42,8 @@ TREES = 8
 LARGE, CHILDREN = 2048, 3
 #: Classes, and shingles, in a chunk of a node or group.
 CHUNK, CHUNK_SHINGLES = 1024, 1_000_000
+#: Bytes of text sketched at once, and rows of a comparison judged at once.
+SKETCH_BYTES, ROWS = 500_000, 256
 
 _ORDERS = np.random.default_rng(5).integers(0, 2**31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -51,7 +53,7 @@ def _sketch(width: int):
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), most_bytes=SKETCH_BYTES):
                 n = part.last - part.first
                 hashes, starts = shingle_sets(part, width)
                 sizes = np.diff(starts)
@@ -83,21 +85,24 @@ def _signatures(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIGNATURE)
 
 
+def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Roots after the links ``i``-``j`` have come to those already taken in."""
+    return local_roots(len(root), np.append(np.arange(len(root)), i), np.append(root, j))
+
+
 def _alike(least_equal: int):
     """Links from each class of a node to the first class of those it may be linked with."""
 
     def run(group: pa.Table) -> pa.Table:
         ids, signatures = np.asarray(group.column("set")), _signatures(group.column("signature"))
-        i, j = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        root = np.arange(len(ids))
         columns = signatures.T.copy()
-        for first in range(0, len(ids), 256):
-            equal = np.zeros((len(ids[first : first + 256]), len(ids) - first), np.uint8)
+        for first in range(0, len(ids), ROWS):
+            equal = np.zeros((len(ids[first : first + ROWS]), len(ids) - first), np.uint8)
             for column in columns:
-                equal += column[first : first + 256, None] == column[None, first:]
+                equal += column[first : first + ROWS, None] == column[None, first:]
             x, y = np.nonzero(equal >= least_equal)
-            i.append(x[x < y] + first)
-            j.append(y[x < y] + first)
-        root = local_roots(len(ids), np.concatenate(i), np.concatenate(j))
+            root = _joined(root, x + first, y + first)
         own = root != np.arange(len(ids))
         return pa.table({"a": ids[own], "b": ids[root[own]]})
 
@@ -125,14 +130,17 @@ def _confirmed(width: int, percent: int):
         order = np.argsort(place, kind="stable")
         place, owners = place[order], owners[order]
         common = np.zeros((len(ids), len(ids)), np.float32)
-        for low in range(0, int(place.max(initial=-1)) + 1, 4096):
-            a, b = np.searchsorted(place, [low, low + 4096])
-            has = np.zeros((len(ids), min(4096, int(place[-1]) + 1 - low)), np.float32)
+        for low in range(0, int(place.max(initial=-1)) + 1, 2048):
+            a, b = np.searchsorted(place, [low, low + 2048])
+            has = np.zeros((len(ids), min(2048, int(place[-1]) + 1 - low)), np.float32)
             has[owners[a:b], place[a:b] - low] = 1
             common += has @ has.T
-        union = sizes[:, None] + sizes[None, :] - common
-        i, j = np.nonzero(np.triu((100 * common >= percent * union) & (common > 0), 1))
-        root = local_roots(len(ids), i, j)
+        root = np.arange(len(ids))
+        for first in range(0, len(ids), ROWS):
+            both = common[first : first + ROWS].astype(np.int64)
+            union = sizes[first : first + ROWS, None] + sizes - both
+            i, j = np.nonzero((100 * both >= percent * union) & (both > 0))
+            root = _joined(root, i + first, j)
         own = root != np.arange(len(ids))
         return pa.table({"a": ids[own], "b": ids[root[own]]})
 
