@@ -61,10 +61,9 @@ def graph_export_edges(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Multigraph edge list ``Source,Target``, one row per consecutive pair, as CSV."""
     out = _out(spark, out_dir, "graph_export")
     net = q.network(spark, base_dir, "multigraph")
-    ids = graph.vertex_ids(graph.station_keys(net.stops))
-    src = ids.select(F.col("station_key").alias("src_key"), F.col("id").alias("Source"))
-    dst = ids.select(F.col("station_key").alias("dst_key"), F.col("id").alias("Target"))
-    edges = net.edges.join(src, "src_key").join(dst, "dst_key").select("Source", "Target")
+    # Ids are computed in place, so hub stations join nothing; this job fails if two keys share one.
+    graph.vertex_ids(graph.station_keys(net.stops)).agg(F.max("id")).collect()
+    edges = net.edges.select(graph.vertex_id("src_key").alias("Source"), graph.vertex_id("dst_key").alias("Target"))
     return sinks.write_csv(edges, f"{out}/edges")
 
 
