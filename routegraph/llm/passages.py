@@ -11,6 +11,10 @@ which occur in other documents too, and send only the text around those.  All te
 around one anchor meets in one task, where the suffixes are sorted (see
 ``suffixes``); strings that occur in several documents stand together there.
 
+The text around an anchor of a very common passage would not fit into one task.  A
+slice sends each distinct string of such an anchor once, for its first document, and
+a hash of the whole string says where to; it settles its own copies itself.
+
 Special cases: a null text counts as empty; texts shorter than ``length`` bytes
 lose nothing; a null id comes after all others; rows with equal ids take nothing
 from each other.  A character cut in two loses its other bytes only in
@@ -36,6 +40,9 @@ from routegraph.session import fresh_folder
 GRAM = 16
 #: Bytes of text in one slice of documents, the unit that asks and is answered.
 SLICE = 4_000_000
+#: An anchor is common when slices name it more often than ``MANY`` times: once or
+#: twice each, and once more for every ``STEP`` strings around it.
+STEP, MANY = 1_000, 64
 _BYTE = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -112,16 +119,24 @@ def _keys(tasks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(tasks.astype(np.uint64) << np.uint64(32) | keys, return_inverse=True)
 
 
+def _stretches(starts: np.ndarray, length: int) -> bytes:
+    """First and last (exclusive) bytes that strings at increasing places cover, by run of places."""
+    new = np.append(True, np.diff(starts) != 1)[: len(starts)]
+    end = np.append(new[1:], True)[: len(starts)]
+    return np.stack([starts[new], starts[end] + length]).astype(np.int32).tobytes()
+
+
 def _ask(length: int, n: int):
     def run(docs: pa.Table) -> pa.Table:
         number = docs.column("_slice")[0].as_py()
-        tasks, keys, owners, _, _ = _collect(_ordered(docs), length, n)
+        tasks, keys, owners, first, last = _collect(_ordered(docs), length, n)
         distinct, place = _keys(tasks, keys)
         # A key that several documents of the slice hold is sent twice.
         low, high = np.full(len(distinct), len(docs)), np.full(len(distinct), -1)
         np.minimum.at(low, place, owners)
         np.maximum.at(high, place, owners)
-        sent = np.repeat(distinct, 1 + (low < high))
+        strings = np.bincount(place, last - first + 1, len(distinct)).astype(np.int64)
+        sent = np.repeat(distinct, 1 + (low < high) + strings // STEP)
         task = (sent >> np.uint64(32)).astype(np.int64)
         to, begin = np.unique(task, return_index=True)
         blobs = [part.astype(np.uint32).tobytes() for part in np.split(sent, begin[1:])] if len(sent) else []
@@ -131,16 +146,41 @@ def _ask(length: int, n: int):
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """For each slice, the keys of this task that other documents hold too."""
+    """For each slice, the keys of this task that other documents hold too, and which are common."""
     blobs = [np.frombuffer(blob, np.uint32) for blob in asked.column("keys").to_pylist()]
-    every = np.sort(np.concatenate(blobs))
-    shared = np.unique(every[1:][every[1:] == every[:-1]])
-    answers = []
+    shared, times = np.unique(np.concatenate(blobs), return_counts=True)
+    shared, common = shared[times > 1], times[times > 1] > MANY
+    answers, marks = [], []
     for blob in blobs:
+        blob = blob[np.append(True, blob[1:] != blob[:-1])[: len(blob)]]
         at = np.minimum(np.searchsorted(shared, blob), max(len(shared) - 1, 0))
-        known = blob[shared[at] == blob] if len(shared) else blob[:0]
-        answers.append(known[np.append(True, known[1:] != known[:-1])[: len(known)]].tobytes())
-    return pa.table({"task": asked.column("task"), "_slice": asked.column("_slice"), "keys": pa.array(answers, pa.binary())})
+        known = shared[at] == blob if len(shared) else np.zeros(len(blob), bool)
+        answers.append(blob[known].tobytes())
+        marks.append(common[at[known]].tobytes())
+    return pa.table({
+        "task": asked.column("task"), "_slice": asked.column("_slice"),
+        "keys": pa.array(answers, pa.binary()), "common": pa.array(marks, pa.binary()),
+    })
+
+
+def _first_of_each(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each string, the place in ``starts`` of the first one equal to it."""
+    first = np.arange(len(starts))
+    members, classes = equal_strings(text, starts, length) if len(starts) else (first, first)
+    if len(members):
+        least = np.full(classes.max() + 1, len(starts))
+        np.minimum.at(least, classes, members)
+        first[members] = least[classes]
+    return first
+
+
+def _dealt(text: np.ndarray, starts: np.ndarray, length: int, n: int) -> np.ndarray:
+    """The task that each string goes to, by a hash of all its bytes."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for i in range(length):
+        hashes = (hashes ^ _BYTE[text[starts + i]]) * _FACTORS[0]
+        hashes ^= hashes >> np.uint64(29)
+    return _asked(hashes, n)[0]
 
 
 def _send(length: int, n: int):
@@ -150,17 +190,42 @@ def _send(length: int, n: int):
             number = docs.column("_slice")[0].as_py()
             docs = _ordered(docs)
             ids = np.asarray(docs.column("_id"))
-            shared = np.sort(np.concatenate([
+            shared = np.concatenate([
                 np.frombuffer(blob, np.uint32).astype(np.uint64) | np.uint64(task << 32)
                 for task, blob in zip(answers.column("task").to_pylist(), answers.column("keys").to_pylist())
-            ]))
+            ])
+            common = np.concatenate([np.frombuffer(blob, bool) for blob in answers.column("common").to_pylist()])
+            by = np.argsort(shared)
+            shared, common = shared[by], common[by]
             tasks, keys, owners, first, last = _collect(docs, length, n)
             wanted = tasks.astype(np.uint64) << np.uint64(32) | keys
             at = np.minimum(np.searchsorted(shared, wanted), max(len(shared) - 1, 0))
             own = shared[at] == wanted if len(shared) else np.zeros(len(wanted), bool)
-            order = np.flatnonzero(own)[np.argsort(tasks[own], kind="stable")]
-            tasks, owners, first, sizes = tasks[order], owners[order], first[order], (last - first)[order] + length
             text = np.concatenate([part.data for part, _, _ in _parts(docs)])
+            apart = own.copy()
+            apart[own] = common[at[own]]
+            own &= ~apart
+
+            # Strings of common anchors, one of each: documents are in order of their ids.
+            count = (last - first + 1)[apart]
+            starts = np.repeat(first[apart] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            holder = np.repeat(owners[apart], count)
+            equal = _first_of_each(text, starts, length)
+            copy = equal != np.arange(len(starts))
+            later = copy & (ids[holder] > ids[holder[equal]])
+            copy &= ~later
+            if later.any() or copy.any():
+                pairs = np.stack([starts[copy], starts[equal[copy]]]).astype(np.int32)
+                settled = {"task": n + number, "_slice": number, "text": _stretches(starts[later], length), "sizes": b"", "ids": b"", "starts": pairs.tobytes()}
+                for name, value in settled.items():
+                    out[name].append(value)
+            single = ~(later | copy)
+            starts, holder = starts[single], holder[single]
+
+            tasks = np.append(tasks[own], _dealt(text, starts, length, n))
+            order = np.argsort(tasks, kind="stable")
+            sizes = np.append((last - first)[own] + length, np.full(len(starts), length))[order]
+            tasks, owners, first = tasks[order], np.append(owners[own], holder)[order], np.append(first[own], starts)[order]
             to, begin = np.unique(tasks, return_index=True)
             for task, a, b in zip(to, begin, [*begin[1:], len(tasks)]):
                 size = sizes[a:b]
@@ -177,10 +242,16 @@ def _send(length: int, n: int):
     return run
 
 
-def _judge(length: int):
-    """Stretches of each slice's bytes that strings from earlier documents cover."""
+def _judge(length: int, n_tasks: int):
+    """Stretches of each slice's bytes that strings from earlier documents cover.
+
+    What a slice settled itself has a task number of its own and passes unchanged:
+    such stretches, and pairs of a string and an equal one that speaks for it.
+    """
 
     def run(sent: pa.Table) -> pa.Table:
+        if sent.column("task")[0].as_py() >= n_tasks:
+            return sent.select(["_slice", "text", "starts"]).rename_columns(["_slice", "stretches", "copies"])
         rows = sent.to_pylist()
         sizes = [np.frombuffer(row["sizes"], np.int32).astype(np.int64) for row in rows]
         data = np.frombuffer(b"".join(pa.decompress(row["text"], int(size.sum()), "zstd", asbytes=True) for row, size in zip(rows, sizes)), np.uint8)
@@ -208,12 +279,12 @@ def _judge(length: int):
         high = (begins[piece[last]] + offset[last] + length).astype(np.int32)
         cut = np.searchsorted(owner[piece[first]], np.arange(len(rows) + 1))
         stretches = [np.stack([low[a:b], high[a:b]]).tobytes() for a, b in zip(cut[:-1], cut[1:])]
-        return pa.table({"_slice": sent.column("_slice"), "stretches": pa.array(stretches, pa.binary())})
+        return pa.table({"_slice": sent.column("_slice"), "stretches": pa.array(stretches, pa.binary()), "copies": pa.array([b""] * len(rows), pa.binary())})
 
     return run
 
 
-def _remove(schema: pa.Schema):
+def _remove(schema: pa.Schema, length: int):
     def run(docs: pa.Table, covered: pa.Table) -> pa.Table:
         if not len(docs):
             return schema.empty_table()
@@ -225,8 +296,13 @@ def _remove(schema: pa.Schema):
         for blob in covered.column("stretches").to_pylist():
             low, high = np.frombuffer(blob, np.int32).reshape(2, -1)
             np.add.at(depth, low, 1)
-            np.add.at(depth, high, -1)
-        gone = np.cumsum(depth[:-1]) > 0
+            np.add.at(depth, high - length + 1, -1)
+        repeats = np.cumsum(depth[:-1]) > 0  # places where a string from an earlier document starts
+        for blob in covered.column("copies").to_pylist():
+            own, equal = np.frombuffer(blob, np.int32).reshape(2, -1)
+            repeats[own] = repeats[equal]
+        count = np.append(0, np.cumsum(repeats))
+        gone = count[1:] > count[np.maximum(np.arange(1, len(count)) - length, 0)]
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         inner = starts[:-1][np.diff(starts) > 0]
@@ -269,15 +345,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     needed = texts.select("_id", "_order", "_text", "_slice")
 
     asked = needed.groupBy("_slice").applyInArrow(_ask(length, n), "task long, _slice long, keys binary")
-    answers = asked.groupBy("task").applyInArrow(_answer, "task long, _slice long, keys binary")
+    answers = asked.groupBy("task").applyInArrow(_answer, "task long, _slice long, keys binary, common binary")
     sent = needed.groupBy("_slice").cogroup(answers.groupBy("_slice")).applyInArrow(
         _send(length, n), "task long, _slice long, text binary, sizes binary, ids binary, starts binary"
     )
-    covered = sent.groupBy("task").applyInArrow(_judge(length), "_slice long, stretches binary")
+    covered = sent.groupBy("task").applyInArrow(_judge(length, n), "_slice long, stretches binary, copies binary")
     schema = StructType(list(texts.drop("_id", "_order", "_slice").schema.fields))
     for name in added:
         schema = schema.add(name, BinaryType() if name == "kept" else LongType())
 
 
-    result = texts.groupBy("_slice").cogroup(covered.groupBy("_slice")).applyInArrow(_remove(to_arrow_schema(schema)), schema)
+    result = texts.groupBy("_slice").cogroup(covered.groupBy("_slice")).applyInArrow(_remove(to_arrow_schema(schema), length), schema)
     return result.withColumnRenamed("_text", text_col)

@@ -128,7 +128,7 @@ def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_removed_passages_equal_brute_force(spark, docs):
+def _check_removed_passages(docs):
     rows = docs.where("doc_id is not null").distinct().collect()
     first = {}
     for row in sorted(rows, key=lambda r: r.doc_id):
@@ -144,10 +144,34 @@ def test_removed_passages_equal_brute_force(spark, docs):
         assert found[row.doc_id].kept == bytes(b for i, b in enumerate(data) if i not in gone)
         assert found[row.doc_id].n_removed == len(gone)
         assert found[row.doc_id].n_spans == sum(i - 1 not in gone for i in gone)
+    return found
+
+
+def test_removed_passages_equal_brute_force(spark, docs):
+    found = _check_removed_passages(docs)
     assert found[0].source == docs.where("doc_id = 0").first().source
     assert passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_common_passage_does_not_meet_in_one_task(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh", k=70)) + "z" * 60
+    texts = ["".join([*rng.choices("ijklmnop", k=400), passage, *rng.choices("ijklmnop", k=500)]) for _ in range(1000)]
+    texts[7:7] = ["z" * 300, passage * 3, "z" * 200 + passage]
+    judge = passages._judge
+
+    def bounded(*args):
+        def run(sent):
+            assert sum(np.frombuffer(size, np.int32).sum() for size in sent.column("sizes").to_pylist()) < 60_000
+            return judge(*args)(sent)
+
+        return run
+
+    monkeypatch.setattr(passages, "_judge", bounded)
+    monkeypatch.setattr(passages, "SLICE", 6000)
+    _check_removed_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = mixing.mix_sources(docs.where("doc_id is not null").distinct()).collect()
     taken, target = {}, {}
