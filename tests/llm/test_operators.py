@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -203,6 +204,21 @@ def test_licenses(spark):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_standard_licenses_and_wrapped_notices(spark):
+    folder = Path(licenses.__file__).with_name("known_licenses")
+    names = ["Apache-2.0", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"]
+    notice = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# More text."""
+    texts = [*((folder / f"{name}.txt").read_text() for name in names), notice, "Some text.\nThis project is licensed under the BSD 3-Clause License."]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].license for i in range(7)] == [*names, None, None]
+    assert (found[5].notices, found[6].notices) == (["GPL-3.0-or-later"], ["BSD-3-Clause"])
+
+
 def test_page_text(spark):
     marked = "<nav>Menu</nav><article><h1>T &amp; U</h1><p>one\n <b>tw</b>o<p>three</article><div>beside</div><footer>end</footer>"
     shared = "our weekly letter brings you all the news there is today"
