@@ -1,6 +1,6 @@
 """Licences of texts, found by digests of their canonical form.
 
-Canonical texts are in lower case, without copyright lines and punctuation, with
+Canonical texts are in lower case, without copyright statements and punctuation, with
 one spelling of words that licences write in several ways, and with single spaces.
 A text has a licence when the digest of its whole canonical form is that of a known
 text; the same holds for each of its lines and paragraphs, which finds notices
@@ -8,7 +8,7 @@ inside documents, also wrapped ones.  The folder ``known_licenses`` holds standa
 texts by SPDX identifier.
 Everything is a hash join, however many texts are known.
 
-Special cases: a null or empty text, or one with nothing but copyright lines, has
+Special cases: a null or empty text, or one with nothing but copyright statements, has
 no licence; a text known under several names gets the first; repeated rows get a
 result each.
 """
@@ -32,8 +32,18 @@ SPELLINGS = (
     ("per cent", "percent"),
     ("https ", "http "),
 )
-#: A line that only says who holds the copyright.
-COPYRIGHT = r"(?m)^\W*(?:copyright\b|©|\(c\)).*(?:\d{4}|©|\(c\)).*$|^\W*all rights reserved\W*$"
+#: Where a copyright statement gives way to other text: after a sentence that does not
+#: end in an initial or an abbreviation, or where the words of a licence begin.
+_AFTER = (
+    r"(?<!\b(?:\p{L}|inc|ltd|co|corp|llc|jr|sr|dr|st|al))[.;]\s+(?!https?\b|www\b|all rights reserved)(?=[\p{L}\"'])"
+    r"|\s(?=(?:licensed|released|distributed|available) under\b|permission (?:is hereby granted|to use)\b|redistribution and use\b|spdx-license-identifier\b"
+    r"|this [\p{L} ]{1,40} (?:is|are) (?:free software|provided|licensed|released|distributed|(?:made )?available)\b)"
+)
+#: A statement of who holds the copyright, at the start of a line.
+COPYRIGHT = (
+    r"(?m)^\W*(?:copyright\b|©|\(c\)).*?(?:\d{4}|©|\(c\)).*?(?:[\s.,;]*\ball rights reserved\b[.,;]*)?(?:$|" + _AFTER + r")"
+    r"|^\W*all rights reserved\W*$"
+)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.

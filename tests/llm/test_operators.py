@@ -204,6 +204,16 @@ def test_licenses(spark):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_text_after_a_copyright_statement_stays(spark):
+    mit = " ".join(licenses._MIT.split())
+    texts = [
+        "Copyright (c) 2020 Jane Doe. Released under the MIT License.", f"Copyright 2019-2021 J. Doe, Foo Inc. All rights reserved. {mit}",
+        f"© 2020 Jane Doe {mit}", f"Copyright (c) 2020 Foo, Inc. <https://foo.org/>\n{mit}", "Copyright (c) 2020 Jane Doe. All rights reserved.",
+    ]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(5)] == ["MIT", "MIT", "MIT", "MIT", None]
+
+
 def test_standard_licenses_and_wrapped_notices(spark):
     folder = Path(licenses.__file__).with_name("known_licenses")
     names = ["Apache-2.0", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"]
