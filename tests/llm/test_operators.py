@@ -236,10 +236,19 @@ def test_page_text(spark):
     rows = [(1, "http://a.org/1", marked), (2, "http://a.org/2", plain.format(shared, 2)), (3, "http://a.org/3", plain.format(shared, 3)), (4, None, None), (5, "x", "")]
     found = {r.page_id: (r.text, r.n_chars) for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1] == ("T & U\n\none two\n\nthree", 21)
-    assert found[2][0] == "2 of this page"  # both pages begin with the same fourteen words
+    assert found[2][0] == "own words number 2 of this page"  # both pages begin with the same fourteen words
     assert found[4] == found[5] == ("", 0)
 
 
+def test_pages_with_the_same_text_keep_it(spark):
+    story = "<p>a story of more than eight words that stands at two addresses</p>"
+    menu = "".join(f"<li>entry {i} here</li>" for i in range(4))
+    rows = [(1, "http://a.org/1", story), (2, "http://a.org/2", story), (3, "http://b.org/1", f"{menu}<p>first text</p>"), (4, "http://b.org/2", f"{menu}<p>second text</p>")]
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == found[2] == story[3:-4]
+    assert (found[3], found[4]) == ("first text", "second text")
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     rng = random.Random(9)
     kinds = {"xa": ["olta", "brin", "sedo", "ulka"], "xb": ["mifen", "tarro", "quix", "wemp"]}
