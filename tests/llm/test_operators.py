@@ -259,6 +259,9 @@ def test_language_and_quality_on_held_out_texts(spark):
     found = {r.doc_id: r for r in language.identify_languages(docs.union(odd), learned).collect()}
     assert all(found[i].lang_pred == lang and 0 <= found[i].score <= 1 for i, _, lang, _ in rows if i >= 80)
     assert [found[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3 and found[903].lang_pred in kinds
+    far = docs.where("doc_id >= 80").union(spark.createDataFrame([(904, "gypsy hobby jazzy foggy", None, None)], docs.schema))
+    near = {r.doc_id: r.lang_pred for r in language.identify_languages(far, learned, farthest=0.6).collect()}
+    assert near.pop(904) == "und" and all(near[i] == found[i].lang_pred for i in near)
     scorer = quality.fit_quality(docs, docs.where("doc_id < 80"))
     scores = {r.doc_id: r.score for r in quality.score_quality(docs.union(odd), scorer).collect()}
     assert all((scores[i] >= 0.5) == good for i, _, _, good in rows if i >= 80)
