@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.llm import language, licenses, mixing, neardup, pages, passages, pieces, quality, vectors
+from routegraph.llm import digests, language, licenses, mixing, neardup, pages, passages, phrases, pieces, quality, vectors
 from routegraph.llm.training import in_fold
 
 
@@ -83,3 +83,13 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What every document loses to passages of 50 bytes that an earlier one has."""
     found = passages.remove_repeats(_table(spark, base, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of every language."""
+    return phrases.collocations(_table(spark, base, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Which of the documents with equal texts stays, by an index made for this run."""
+    return digests.DigestIndex.fresh(spark).add(_table(spark, base, "documents"))

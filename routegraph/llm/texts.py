@@ -52,3 +52,16 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLIC
         last = min(max(last, first + 1), first + most_rows, len(texts))
         yield Slice(first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+
+
+def windows(data: bytes, end: bytes, most_bytes: int = SLICE_BYTES) -> Iterator[bytes]:
+    """Cut bytes into parts of bounded size, each but the last up to an ``end`` byte.
+
+    A stretch without one that is longer than ``most_bytes`` stays whole.
+    """
+    first = 0
+    while len(data) - first > most_bytes:
+        last = data.rfind(end, first, first + most_bytes) + 1 or data.find(end, first + most_bytes) + 1 or len(data)
+        yield data[first:last]
+        first = last
+    yield data[first:]
