@@ -11,9 +11,10 @@ which occur in other documents too, and send only the text around those.  All te
 around one anchor meets in one task, where the suffixes are sorted (see
 ``suffixes``); strings that occur in several documents stand together there.
 
-The text around an anchor of a very common passage would not fit into one task.  A
-slice sends each distinct string of such an anchor once, for its first document, and
-a hash of the whole string says where to; it settles its own copies itself.
+A passage that very many documents have is common in every slice.  So each slice
+settles its own copies: of equal pieces of text around an anchor it sends just the one of
+the first document.  If an anchor still has more pieces than one task should hold, their
+strings go apart, and a hash of the whole string says where to.
 
 Special cases: a null text counts as empty; texts shorter than ``length`` bytes
 lose nothing; a null id comes after all others; rows with equal ids take nothing
@@ -33,26 +34,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from routegraph.llm.suffixes import equal_strings
+from routegraph.llm.suffixes import eight_bytes, equal_strings
 from routegraph.llm.texts import Slice, slices
 from routegraph.session import fresh_folder
 
 GRAM = 16
-#: Bytes of text in one slice of documents, the unit that asks and is answered.
-SLICE = 4_000_000
+#: Bytes of text in one slice of documents, the unit that asks and is answered, and
+#: of text for each task that compares.
+SLICE, COMPARED = 2_000_000, 8_000_000
 #: An anchor is common when slices name it more often than ``MANY`` times: once or
-#: twice each, and once more for every ``STEP`` strings around it.
-STEP, MANY = 1_000, 64
+#: twice each, and once more for every ``STEP`` different pieces of text around it.
+STEP, MANY = 16, 65_536
 _BYTE = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
-def anchors(part: Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the anchors of a slice, and the first and last string start of each.
+def anchors(part: Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the anchors of a slice, the first and last string start of each, and
+    hashes of the text of those strings.
 
-    Strings that begin in a row and have one anchor make one entry.
+    Strings that begin in a row and have one anchor make one entry, a piece of text.
     """
-    empty = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    empty = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     if len(part.data) < length:
         return empty
     grams = _BYTE[part.data]
@@ -79,7 +82,12 @@ def anchors(part: Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     new[1:] = (at[starts[1:]] != at[starts[:-1]]) | (starts[1:] != starts[:-1] + 1)
     first = starts[new]
     last = np.append(starts[np.flatnonzero(new)[1:] - 1], starts[-1])
-    return grams[at[first]], first, last
+    end = last + length - GRAM
+    marks = (end - first).astype(np.uint64)
+    for offset in range(0, length + window - 1, GRAM):
+        marks = (marks ^ grams[np.minimum(first + offset, end)]) * _FACTORS[0]
+        marks ^= marks >> np.uint64(29)
+    return grams[at[first]], first, last, marks
 
 
 def _ordered(docs: pa.Table) -> pa.Table:
@@ -104,14 +112,16 @@ def _asked(hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _collect(docs: pa.Table, length: int, n: int):
-    """All anchors of a slice: task, key, row, first and last start."""
+    """All pieces of a slice: task, key, row, first and last start, hash, and the first piece with that hash."""
     found = []
     for part, row, byte in _parts(docs):
-        hashes, first, last = anchors(part, length)
+        hashes, first, last, marks = anchors(part, length)
         task, key = _asked(hashes, n)
         owner = np.searchsorted(part.starts, first, "right") - 1 + row
-        found.append((task, key, owner, first + byte, last + byte))
-    return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 5
+        found.append((task, key, owner, first + byte, last + byte, marks))
+    task, key, owner, first, last, marks = (np.concatenate(c) for c in zip(*found))
+    _, lead, place = np.unique(marks, return_index=True, return_inverse=True)
+    return task, key, owner, first, last, lead[place]
 
 
 def _keys(tasks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,24 +129,34 @@ def _keys(tasks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(tasks.astype(np.uint64) << np.uint64(32) | keys, return_inverse=True)
 
 
-def _stretches(starts: np.ndarray, length: int) -> bytes:
-    """First and last (exclusive) bytes that strings at increasing places cover, by run of places."""
-    new = np.append(True, np.diff(starts) != 1)[: len(starts)]
-    end = np.append(new[1:], True)[: len(starts)]
-    return np.stack([starts[new], starts[end] + length]).astype(np.int32).tobytes()
+def _stretches(first: np.ndarray, last: np.ndarray, length: int) -> bytes:
+    """First and last (exclusive) bytes of the strings from ``first`` to ``last``, which increase."""
+    new = np.append(True, first[1:] != last[:-1] + 1)[: len(first)]
+    end = np.append(new[1:], True)[: len(first)]
+    return np.stack([first[new], last[end] + length]).astype(np.int32).tobytes()
+
+
+def _same_text(text: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the ``size`` bytes (8 at least) from ``a`` equal those from ``b``."""
+    same = np.ones(len(a), bool)
+    for offset in range(0, size.max(initial=0), 8):
+        at = np.minimum(offset, size - 8)
+        same &= eight_bytes(text, a + at) == eight_bytes(text, b + at)
+    return same
 
 
 def _ask(length: int, n: int):
     def run(docs: pa.Table) -> pa.Table:
         number = docs.column("_slice")[0].as_py()
-        tasks, keys, owners, first, last = _collect(_ordered(docs), length, n)
+        tasks, keys, owners, _, _, lead = _collect(_ordered(docs), length, n)
         distinct, place = _keys(tasks, keys)
-        # A key that several documents of the slice hold is sent twice.
+        # Copies are settled here.  A key with pieces of several documents is sent twice.
+        leads = lead == np.arange(len(lead))
+        owners, spoken = owners[leads], place[leads]
         low, high = np.full(len(distinct), len(docs)), np.full(len(distinct), -1)
-        np.minimum.at(low, place, owners)
-        np.maximum.at(high, place, owners)
-        strings = np.bincount(place, last - first + 1, len(distinct)).astype(np.int64)
-        sent = np.repeat(distinct, 1 + (low < high) + strings // STEP)
+        np.minimum.at(low, spoken, owners)
+        np.maximum.at(high, spoken, owners)
+        sent = np.repeat(distinct, 1 + (low < high) + np.bincount(spoken, minlength=len(distinct)) // STEP)
         task = (sent >> np.uint64(32)).astype(np.int64)
         to, begin = np.unique(task, return_index=True)
         blobs = [part.astype(np.uint32).tobytes() for part in np.split(sent, begin[1:])] if len(sent) else []
@@ -145,22 +165,26 @@ def _ask(length: int, n: int):
     return run
 
 
-def _answer(asked: pa.Table) -> pa.Table:
+def _answer(many: int):
     """For each slice, the keys of this task that other documents hold too, and which are common."""
-    blobs = [np.frombuffer(blob, np.uint32) for blob in asked.column("keys").to_pylist()]
-    shared, times = np.unique(np.concatenate(blobs), return_counts=True)
-    shared, common = shared[times > 1], times[times > 1] > MANY
-    answers, marks = [], []
-    for blob in blobs:
-        blob = blob[np.append(True, blob[1:] != blob[:-1])[: len(blob)]]
-        at = np.minimum(np.searchsorted(shared, blob), max(len(shared) - 1, 0))
-        known = shared[at] == blob if len(shared) else np.zeros(len(blob), bool)
-        answers.append(blob[known].tobytes())
-        marks.append(common[at[known]].tobytes())
-    return pa.table({
-        "task": asked.column("task"), "_slice": asked.column("_slice"),
-        "keys": pa.array(answers, pa.binary()), "common": pa.array(marks, pa.binary()),
-    })
+
+    def run(asked: pa.Table) -> pa.Table:
+        blobs = [np.frombuffer(blob, np.uint32) for blob in asked.column("keys").to_pylist()]
+        shared, times = np.unique(np.concatenate(blobs), return_counts=True)
+        shared, common = shared[times > 1], times[times > 1] > many
+        answers, marks = [], []
+        for blob in blobs:
+            blob = blob[np.append(True, blob[1:] != blob[:-1])[: len(blob)]]
+            at = np.minimum(np.searchsorted(shared, blob), max(len(shared) - 1, 0))
+            known = shared[at] == blob if len(shared) else np.zeros(len(blob), bool)
+            answers.append(blob[known].tobytes())
+            marks.append(common[at[known]].tobytes())
+        return pa.table({
+            "task": asked.column("task"), "_slice": asked.column("_slice"),
+            "keys": pa.array(answers, pa.binary()), "common": pa.array(marks, pa.binary()),
+        })
+
+    return run
 
 
 def _first_of_each(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -197,30 +221,38 @@ def _send(length: int, n: int):
             common = np.concatenate([np.frombuffer(blob, bool) for blob in answers.column("common").to_pylist()])
             by = np.argsort(shared)
             shared, common = shared[by], common[by]
-            tasks, keys, owners, first, last = _collect(docs, length, n)
+            tasks, keys, owners, first, last, lead = _collect(docs, length, n)
+            text = np.concatenate([part.data for part, _, _ in _parts(docs)])
+            size = last - first + length
+
+            # Documents are in order of their ids, so the first of equal pieces speaks for all.
+            copy = (lead != np.arange(len(lead))) & (size == size[lead])
+            copy[copy] = _same_text(text, first[copy], first[lead[copy]], size[copy])
+            later = copy & (ids[owners] > ids[owners[lead]])
+            gone = [_stretches(first[later], last[later], length)]
+            copies = np.flatnonzero(copy & ~later)
+            copies = np.stack([first[copies], first[lead[copies]], last[copies] - first[copies] + 1]).astype(np.int32)
+
             wanted = tasks.astype(np.uint64) << np.uint64(32) | keys
             at = np.minimum(np.searchsorted(shared, wanted), max(len(shared) - 1, 0))
-            own = shared[at] == wanted if len(shared) else np.zeros(len(wanted), bool)
-            text = np.concatenate([part.data for part, _, _ in _parts(docs)])
+            own = ~copy & (shared[at] == wanted if len(shared) else False)
             apart = own.copy()
             apart[own] = common[at[own]]
             own &= ~apart
 
-            # Strings of common anchors, one of each: documents are in order of their ids.
+            # Strings of common anchors; those that an earlier document of the slice has stay here.
             count = (last - first + 1)[apart]
             starts = np.repeat(first[apart] - (np.cumsum(count) - count), count) + np.arange(count.sum())
             holder = np.repeat(owners[apart], count)
             equal = _first_of_each(text, starts, length)
-            copy = equal != np.arange(len(starts))
-            later = copy & (ids[holder] > ids[holder[equal]])
-            copy &= ~later
-            if later.any() or copy.any():
-                pairs = np.stack([starts[copy], starts[equal[copy]]]).astype(np.int32)
-                settled = {"task": n + number, "_slice": number, "text": _stretches(starts[later], length), "sizes": b"", "ids": b"", "starts": pairs.tobytes()}
-                for name, value in settled.items():
-                    out[name].append(value)
-            single = ~(later | copy)
-            starts, holder = starts[single], holder[single]
+            later = ids[holder] > ids[holder[equal]]
+            gone.append(_stretches(starts[later], starts[later], length))
+            starts, holder = starts[~later], holder[~later]
+            for stretches, pairs in zip(gone, (copies.tobytes(), b"")):
+                if stretches or pairs:
+                    settled = {"task": n + number, "_slice": number, "text": stretches, "sizes": b"", "ids": b"", "starts": pairs}
+                    for name, value in settled.items():
+                        out[name].append(value)
 
             tasks = np.append(tasks[own], _dealt(text, starts, length, n))
             order = np.argsort(tasks, kind="stable")
@@ -246,7 +278,8 @@ def _judge(length: int, n_tasks: int):
     """Stretches of each slice's bytes that strings from earlier documents cover.
 
     What a slice settled itself has a task number of its own and passes unchanged:
-    such stretches, and pairs of a string and an equal one that speaks for it.
+    such stretches, and for pieces of text that another one of the document speaks for,
+    the first start of both and their number of strings.
     """
 
     def run(sent: pa.Table) -> pa.Table:
@@ -299,8 +332,9 @@ def _remove(schema: pa.Schema, length: int):
             np.add.at(depth, high - length + 1, -1)
         repeats = np.cumsum(depth[:-1]) > 0  # places where a string from an earlier document starts
         for blob in covered.column("copies").to_pylist():
-            own, equal = np.frombuffer(blob, np.int32).reshape(2, -1)
-            repeats[own] = repeats[equal]
+            own, equal, count = np.frombuffer(blob, np.int32).reshape(3, -1).astype(np.int64)
+            offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            repeats[np.repeat(own, count) + offset] = repeats[np.repeat(equal, count) + offset]
         count = np.append(0, np.cumsum(repeats))
         gone = count[1:] > count[np.maximum(np.arange(1, len(count)) - length, 0)]
         begins = gone.copy()
@@ -329,7 +363,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     docs = docs.drop(*added)
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    n = math.ceil(total / SLICE) or 1
+    n, tasks = math.ceil(total / SLICE) or 1, math.ceil(total / COMPARED) or 1
     order = F.xxhash64(F.col(id_col), F.col(text_col))
     helped = docs.withColumns({
         "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)), "_order": order,
@@ -342,18 +376,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         "path", fresh_folder(spark, "passages")
     ).saveAsTable(table)
     texts = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay, and the plan knows them
     needed = texts.select("_id", "_order", "_text", "_slice")
 
-    asked = needed.groupBy("_slice").applyInArrow(_ask(length, n), "task long, _slice long, keys binary")
-    answers = asked.groupBy("task").applyInArrow(_answer, "task long, _slice long, keys binary, common binary")
+    asked = needed.groupBy("_slice").applyInArrow(_ask(length, tasks), "task long, _slice long, keys binary")
+    answers = asked.groupBy("task").applyInArrow(_answer(MANY), "task long, _slice long, keys binary, common binary")
     sent = needed.groupBy("_slice").cogroup(answers.groupBy("_slice")).applyInArrow(
-        _send(length, n), "task long, _slice long, text binary, sizes binary, ids binary, starts binary"
+        _send(length, tasks), "task long, _slice long, text binary, sizes binary, ids binary, starts binary"
     )
-    covered = sent.groupBy("task").applyInArrow(_judge(length, n), "_slice long, stretches binary, copies binary")
+    covered = sent.groupBy("task").applyInArrow(_judge(length, tasks), "_slice long, stretches binary, copies binary")
     schema = StructType(list(texts.drop("_id", "_order", "_slice").schema.fields))
     for name in added:
         schema = schema.add(name, BinaryType() if name == "kept" else LongType())
-
-
     result = texts.groupBy("_slice").cogroup(covered.groupBy("_slice")).applyInArrow(_remove(to_arrow_schema(schema), length), schema)
     return result.withColumnRenamed("_text", text_col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def _words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def eight_bytes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Eight bytes from each start as one big-endian number."""
     return np.lib.stride_tricks.sliding_window_view(data, 8)[starts].copy().view(">u8")[:, 0].astype(np.uint64)
 
@@ -24,7 +24,7 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int, shallow: in
     order = np.arange(len(starts))
     group = np.zeros(len(starts), np.int64)
     for depth in range(0, shallow, 8):
-        words = _words(data, starts[order] + depth)
+        words = eight_bytes(data, starts[order] + depth)
         by = np.lexsort((words, group)) if depth else np.argsort(words, kind="stable")
         order, words, group = order[by], words[by], group[by]
         new = np.ones(len(order), bool)

@@ -169,7 +169,8 @@ def test_a_common_passage_does_not_meet_in_one_task(spark, monkeypatch):
         return run
 
     monkeypatch.setattr(passages, "_judge", bounded)
-    monkeypatch.setattr(passages, "SLICE", 6000)
+    for name, value in (("SLICE", 6000), ("COMPARED", 6000), ("MANY", 64)):
+        monkeypatch.setattr(passages, name, value)
     _check_removed_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
