@@ -18,8 +18,7 @@ strings go apart, and a hash of the whole string says where to.
 
 Special cases: a null text counts as empty; texts shorter than ``length`` bytes
 lose nothing; a null id comes after all others; rows with equal ids take nothing
-from each other.  A character cut in two loses its other bytes only in
-``kept_text``, not in ``kept``.
+from each other.  A cut may split a character, unless whole characters are asked for.
 """
 
 from __future__ import annotations
@@ -317,7 +316,7 @@ def _judge(length: int, n_tasks: int):
     return run
 
 
-def _remove(schema: pa.Schema, length: int):
+def _remove(schema: pa.Schema, length: int, characters: bool):
     def run(docs: pa.Table, covered: pa.Table) -> pa.Table:
         if not len(docs):
             return schema.empty_table()
@@ -337,6 +336,9 @@ def _remove(schema: pa.Schema, length: int):
             repeats[np.repeat(own, count) + offset] = repeats[np.repeat(equal, count) + offset]
         count = np.append(0, np.cumsum(repeats))
         gone = count[1:] > count[np.maximum(np.arange(1, len(count)) - length, 0)]
+        if characters and len(text):
+            first = (text & 0xC0) != 0x80
+            gone = np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first) - 1]
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         inner = starts[:-1][np.diff(starts) > 0]
@@ -355,9 +357,13 @@ def _remove(schema: pa.Schema, length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", characters: bool = False
+) -> DataFrame:
     """All columns of ``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` (runs
     removed) and ``kept`` (the bytes that stay).  Columns of those names are replaced.
+
+    With ``characters``, a character that a cut splits goes whole.
     """
     added = ("n_bytes", "n_removed", "n_spans", "kept")
     docs = docs.drop(*added)
@@ -365,10 +371,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n, tasks = math.ceil(total / SLICE) or 1, math.ceil(total / COMPARED) or 1
     order = F.xxhash64(F.col(id_col), F.col(text_col))
-    helped = docs.withColumns({
-        "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)), "_order": order,
-        "_text": F.coalesce(F.col(text_col), F.lit("")), "_slice": F.pmod(order, F.lit(n)),
-    }).drop(text_col)
+    helped = docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("_id"), order.alias("_order"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("_text"), F.pmod(order, F.lit(n)).alias("_slice"),
+        F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != text_col]).alias("_others"),
+    )
     # A bucketed table: what a slice learns is joined to its texts without moving them again.
     table = f"passages_{uuid.uuid4().hex}"
     buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
@@ -388,5 +395,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     schema = StructType(list(texts.drop("_id", "_order", "_slice").schema.fields))
     for name in added:
         schema = schema.add(name, BinaryType() if name == "kept" else LongType())
-    result = texts.groupBy("_slice").cogroup(covered.groupBy("_slice")).applyInArrow(_remove(to_arrow_schema(schema), length), schema)
-    return result.withColumnRenamed("_text", text_col)
+    result = texts.groupBy("_slice").cogroup(covered.groupBy("_slice")).applyInArrow(
+        _remove(to_arrow_schema(schema), length, characters), schema
+    )
+    given = [(F.col("_text") if name == text_col else F.col("_others")[name]).alias(name) for name in docs.columns]
+    return result.select(*given, *added)

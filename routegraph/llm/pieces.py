@@ -8,7 +8,8 @@ the piece before, tries shorter ones, and steps back when none fits; a bit field
 remembers positions from which no encoding can go on.
 
 No piece holds a word's end and the next word's space, so words are encoded
-apart and those seen before come from a table of bounded size.
+apart, and so are letters and signs if no piece of the model has both.  Words seen
+before come from a table of bounded size; a word enters it when it is met again.
 
 Special cases: a null text counts as empty; an empty text has the end id alone
 and decodes to an empty text; characters outside the vocabulary become byte
@@ -30,9 +31,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 #: Entries in each table of words, or of pairs of pieces, that a Python worker remembers.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
+#: Bytes that mark words met once.
+MARKS = 2**21
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Letters, and characters that are neither letters nor spaces.
+_LETTER, _SIGN = "[^\\W\\d_²³¹]", f"(?:[\\d_²³¹]|[^\\w{SPACE}])"
+_LETTERS_OR_SIGNS = re.compile(f"{SPACE}*{_LETTER}+|{SPACE}*{_SIGN}+|{SPACE}+")
 
 
 class PieceCoder:
@@ -60,6 +66,8 @@ class PieceCoder:
             raise ValueError("the model has no byte pieces")
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids):
             raise ValueError("the model has pieces that span words")
+        mixed = re.compile(f"{_LETTER}{_SIGN}|{_SIGN}{_LETTER}")
+        self._word = _WORD if any(map(mixed.search, self._ids)) else _LETTERS_OR_SIGNS
         self._digits = {piece: str(i) for piece, i in self._ids.items()}
         self._plain = {str(i): self._text[i] for i in self._ids.values()}
         self._score = {piece: self._library.get_score(i) for piece, i in self._ids.items()}
@@ -74,9 +82,9 @@ class PieceCoder:
         self._automaton.make_automaton()
         self._strange = re.compile(f"[^{re.escape(''.join(piece for piece in reachable if len(piece) == 1))}]")
         self._fits: dict[tuple[str, str], bool] = {}
-        #: Words and their ids as decimal text; ids as such text and what they decode to.
+        #: Words with their ids as decimal text and what these decode to, and marks of words met once.
         self._words, self._older_words = {}, {}
-        self._spoken, self._older_spoken = {}, {}
+        self._met = bytearray(MARKS)
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
         """The two parts that the last merge of a piece joins; None for a character."""
@@ -172,35 +180,35 @@ class PieceCoder:
             known = ""
         return " ".join(ids + [digits[piece] for piece in self._search(known)])
 
-    def _known(self, word: str) -> str:
-        """Ids of a word that the newer table lacks, as decimal text."""
-        ids = self._older_words.get(word) or self._encode_word(word)
+    def _known(self, word: str) -> tuple[str, str]:
+        """Ids of a word that the newer table lacks, as decimal text, and what they decode to."""
+        known = self._older_words.get(word)
+        if known is None:
+            ids = self._encode_word(word)
+            known = ids, self._said(ids)
+            mark = hash(word) % MARKS
+            if not self._met[mark]:
+                self._met[mark] = 1
+                return known
         if len(self._words) >= REMEMBERED:
-            self._words, self._older_words = {}, self._words
+            self._words, self._older_words, self._met = {}, self._words, bytearray(MARKS)
         if len(word) <= 64:
-            self._words[word] = ids
-        return ids
+            self._words[word] = known
+        return known
 
     def _said(self, ids: str) -> str:
-        """What ids, given as decimal text, decode to if the newer table lacks them."""
-        text = self._older_spoken.get(ids)
-        if text is None:
-            try:
-                text = "".join([self._plain[i] for i in ids.split(" ")])
-            except KeyError:  # byte pieces
-                text = self._join(list(map(int, ids.split(" "))))
-        if len(self._spoken) >= REMEMBERED:
-            self._spoken, self._older_spoken = {}, self._spoken
-        if len(text) <= 64:
-            self._spoken[ids] = text
-        return text
+        """What ids, given as decimal text, decode to."""
+        try:
+            return "".join([self._plain[i] for i in ids.split(" ")])
+        except KeyError:  # byte pieces
+            return self._join(list(map(int, ids.split(" "))))
 
     def _split(self, text: str) -> list[str]:
-        return _WORD.findall(self._library.normalize(text)) if text else []
+        return self._word.findall(self._library.normalize(text)) if text else []
 
     def encode(self, text: str) -> list[int]:
         """Ids of the whole text, without an end id."""
-        return [int(i) for word in self._split(text) for i in (self._words.get(word) or self._known(word)).split()]
+        return [int(i) for word in self._split(text) for i in (self._words.get(word) or self._known(word))[0].split()]
 
     def _join(self, ids: list[int]) -> str:
         if self._bytes.keys().isdisjoint(ids):
@@ -233,8 +241,10 @@ class PieceCoder:
 
     def digest(self, text: str) -> tuple[str, str, str]:
         """All ids as decimal text, and SHA-256 of that and of the decoded text."""
-        ids = [self._words.get(word) or self._known(word) for word in self._split(text)]
-        decoded = "".join([self._spoken.get(word) or self._said(word) for word in ids]).removeprefix(" ")
+        words = self._words
+        known = [words.get(word) or self._known(word) for word in self._split(text)]
+        decoded = "".join([text for _, text in known]).removeprefix(" ")
+        ids = [ids for ids, _ in known]
         ids.append(str(self.end_id))
         joined = " ".join(ids)
         return joined, hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
