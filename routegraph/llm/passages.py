@@ -40,7 +40,7 @@ from routegraph.session import fresh_folder
 GRAM = 16
 #: Bytes of text in one slice of documents, the unit that asks and is answered, and
 #: of text for each task that compares.
-SLICE, COMPARED = 2_000_000, 8_000_000
+SLICE, COMPARED = 2_000_000, 2_500_000
 #: An anchor is common when slices name it more often than ``MANY`` times: once or
 #: twice each, and once more for every ``STEP`` different pieces of text around it.
 STEP, MANY = 16, 65_536
@@ -99,7 +99,7 @@ def _parts(docs: pa.Table):
     row = byte = 0
     column = docs.column("_text").combine_chunks()
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
-        for part in slices(chunk):
+        for part in slices(chunk, 500_000):  # small arrays stay in the processor's cache
             yield part, row, byte
             row += part.last - part.first
             byte += len(part.data)
@@ -334,16 +334,16 @@ def _remove(schema: pa.Schema, length: int, characters: bool):
             own, equal, count = np.frombuffer(blob, np.int32).reshape(3, -1).astype(np.int64)
             offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             repeats[np.repeat(own, count) + offset] = repeats[np.repeat(equal, count) + offset]
-        count = np.append(0, np.cumsum(repeats))
+        count = np.append(0, np.cumsum(repeats, dtype=np.int32))
         gone = count[1:] > count[np.maximum(np.arange(1, len(count)) - length, 0)]
         if characters and len(text):
             first = (text & 0xC0) != 0x80
-            gone = np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first) - 1]
+            gone = np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first, dtype=np.int32) - 1]
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         inner = starts[:-1][np.diff(starts) > 0]
         begins[inner] = gone[inner]
-        removed, spans = np.append(0, np.cumsum(gone)), np.append(0, np.cumsum(begins))
+        removed, spans = (np.append(0, np.cumsum(marked, dtype=np.int32)) for marked in (gone, begins))
         left = text[~gone].tobytes()
         kept_at = starts - removed[starts]
         added = {

@@ -110,9 +110,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     def run(batches):
         own = shared.value
         for batch in batches:
-            scores = [own.score(counts) for _, _, counts in trigram_counts(batch.column(at), len(own.idf), MARKS)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))], names=[*batch.schema.names, score_col]
-            )
+            for first, last, counts in trigram_counts(batch.column(at), len(own.idf), MARKS):
+                part = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.score(counts))], names=[*part.schema.names, score_col])
 
     return docs.mapInArrow(run, StructType(list(docs.schema.fields)).add(score_col, DoubleType()))
