@@ -190,6 +190,31 @@ def bidirectional_pairs(edges: DataFrame) -> DataFrame:
     return fwd.join(back, ["a_key", "b_key"], "inner")
 
 
+def line_overlap(pairs: DataFrame) -> DataFrame:
+    """Pairs of lines with links between the same two stations, in either direction.
+
+    ``shared_links`` counts them; ``links_a`` and ``links_b`` are the links of each line.
+    Links that the same lines share are merged into one with a weight first, so two
+    lines that run together for long meet once, not at every link.
+    """
+    ends = F.least("src_key", "dst_key").alias("a"), F.greatest("src_key", "dst_key").alias("b")
+    links = pairs.where(F.col("src_key") != F.col("dst_key")).select("line", *ends).distinct()
+    sizes = links.groupBy("line").agg(F.count(F.lit(1)).alias("links"))
+    # Equal sets of lines have equal sums of 128 bits of hashes.
+    bits = [F.bit_xor(F.xxhash64("line")), F.bit_xor(F.xxhash64(F.lit(1), F.col("line")))]
+    lines = links.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), *[x.alias(f"h{i}") for i, x in enumerate(bits)]).where("n > 1")
+    merged = lines.groupBy("n", "h0", "h1").agg(F.min(F.struct("a", "b")).alias("link"), F.count(F.lit(1)).alias("weight"))
+    served = links.join(merged.select("link.a", "link.b", "weight"), ["a", "b"])
+    first = served.select("a", "b", "weight", F.col("line").alias("line_a"))
+    second = served.select("a", "b", F.col("line").alias("line_b"))
+    shared = first.join(second, ["a", "b"]).where("line_a < line_b").groupBy("line_a", "line_b").agg(F.sum("weight").alias("shared_links"))
+    return (
+        shared.join(sizes.toDF("line_a", "links_a"), "line_a")
+        .join(sizes.toDF("line_b", "links_b"), "line_b")
+        .select("line_a", "line_b", "shared_links", "links_a", "links_b")
+    )
+
+
 def station_aliases(stops: DataFrame) -> DataFrame:
     """Distinct raw spellings with their key and the smallest row id using them."""
     return (

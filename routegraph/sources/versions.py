@@ -89,13 +89,6 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return None
 
 
-def next_version(spark: SparkSession, table: str) -> str:
-    """A new folder for the version of ``table`` that follows all others."""
-    _, root, fs = _fs(spark, table)
-    found = _numbered(fs, root)
-    return version_path(table, found[-1][0] + 1 if found else 0)
-
-
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The newest finished version of ``table``."""
     path = latest_version(spark, table)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from routegraph.sources.sinks import write_csv, write_parquet
 from routegraph.sources.tables import read_stop_csv
-from routegraph.sources.versions import latest_version, read_latest
 
 # Made-up stop rows in the published file layout: a quoted comma inside a
 # tag, a trailing space, an unparseable number and CRLF line endings.
@@ -61,10 +61,13 @@ def test_versions_pick_one_finished_attempt_per_batch(spark):
     assert sorted(tuple(r) for r in read_latest(spark, table).collect()) == [(1, "b"), (2, "b")]
 
 
-def test_a_second_write_replaces_what_readers_see(spark):
+@pytest.mark.parametrize("write, kind", [(write_csv, "csv"), (write_parquet, "parquet")])
+def test_plain_readers_see_the_last_write(spark, write, kind):
     target = tempfile.mkdtemp(prefix="sink-") + "/out"
-    write_parquet(spark.createDataFrame([(1, "a")], "k int, v string"), target)
-    again = write_parquet(spark.createDataFrame([(2, " b")], "k int, v string"), target)
-    assert [tuple(r) for r in again.collect()] == [(2, " b")]
-    assert [tuple(r) for r in read_latest(spark, target).collect()] == [(2, " b")]
-    assert latest_version(spark, target).rsplit("/", 1)[1].startswith("batch-")
+    for rows in ([(1, "a"), (3, "c")], [(2, "b")], []):
+        back = write(spark.createDataFrame(rows, "k int, v string"), target)
+        assert sorted(map(tuple, back.collect())) == rows
+        if rows or kind == "parquet":  # an empty CSV table has no lines to read
+            plain = spark.read.format(kind).options(header=True, inferSchema=True).load(target)
+            assert sorted(map(tuple, plain.collect())) == rows
+    assert len([name for name in os.listdir(target) if name.startswith("_replaced-")]) == 2
