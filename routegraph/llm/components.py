@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from routegraph.llm.tables import stored
 
+#: Links that a task holds before it contracts them.
+MOST_LINKS = 500_000
+
 
 def local_roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """For each of ``n`` nodes, the smallest node that it reaches by links ``i``-``j``."""
@@ -25,17 +28,26 @@ def local_roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return root
 
 
+def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A link from each node to its local root instead of the links ``a``-``b``."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    root = local_roots(len(ids), ends[: len(a)], ends[len(a) :])
+    own = root != np.arange(len(ids))
+    return ids[own], ids[root[own]]
+
+
 def _contract(batches):
     """Links of one partition, replaced by links from each node to its local root."""
-    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    a = b = np.zeros(0, np.int64)
     for batch in batches:
-        a.append(np.asarray(batch.column(0)))
-        b.append(np.asarray(batch.column(1)))
-    ids, ends = np.unique(np.concatenate([*a, *b]), return_inverse=True)
-    half = len(ends) // 2
-    root = local_roots(len(ids), ends[:half], ends[half:])
-    own = root != np.arange(len(ids))
-    yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[root[own]])], names=["a", "b"])
+        a, b = np.append(a, np.asarray(batch.column(0))), np.append(b, np.asarray(batch.column(1)))
+        if len(a) > MOST_LINKS:
+            a, b = _forest(a, b)
+            if len(a) > MOST_LINKS // 2:
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                a = b = np.zeros(0, np.int64)
+    a, b = _forest(a, b)
+    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -47,7 +59,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     x, y = links.columns
     links = links.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).where("a > b")
-    links = stored(links.mapInArrow(_contract, "a long, b long"), "links")
+    # Written first, so that no task runs this in a second Python worker beside the one that finds links.
+    links = stored(stored(links, "links").mapInArrow(_contract, "a long, b long"), "links")
     before = None
     while True:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
