@@ -31,7 +31,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 #: Entries in each table of words, or of pairs of pieces, that a Python worker remembers.
-REMEMBERED = 120_000
+REMEMBERED = 160_000
 #: Bytes that mark words met once.
 MARKS = 2**21
 SPACE = "▁"
