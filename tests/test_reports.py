@@ -11,7 +11,6 @@ from routegraph.operators import traffic
 from routegraph.operators.ordering import link_sequence
 from routegraph.operators.pagerank import pagerank
 from routegraph.plans import queries, runs
-from routegraph.sources.versions import latest_version
 
 SCHEMA = (
     "row_id long, stop_id string, station_name string, dist_km string, line string, "
@@ -85,7 +84,7 @@ def test_merged_stops_can_be_written_again(spark, base):
     out = tempfile.mkdtemp(prefix="merge-")
     first = runs.stop_revisions_merge(spark, base, out).count()
     assert runs.stop_revisions_merge(spark, base, out).count() == first == 7
-    assert latest_version(spark, f"{out}/stops")
+    assert spark.read.parquet(f"{out}/stops").count() == first
 
 
 def test_stream_of_no_stops_gives_no_edges(spark):
