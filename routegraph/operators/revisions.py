@@ -14,7 +14,9 @@ one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegraph.sources.tables import STOP_COLUMNS, STOP_TEXT_COLUMNS
@@ -51,6 +53,29 @@ def merge_changes(stops: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(*STOP_COLUMNS).unionByName(changed)
 
 
+def stop_versions(stops: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version that each stop row has had, and from when to when it held.
+
+    ``valid_from`` is null for the rows of ``stops``, ``valid_to`` for versions that still
+    hold.  A version that ended at the moment it began is left out.
+    """
+    first = stops.select("*", F.lit("insert").alias("op"))
+    events = first.unionByName(distinct_changes(changes).drop("received_at"), allowMissingColumns=True)
+    by_time = Window.partitionBy("row_id").orderBy("changed_at", "revision_id")
+    held = events.withColumn("valid_to", F.lead("changed_at").over(by_time)).where(
+        "op != 'delete' and (changed_at is null or valid_to is null or changed_at < valid_to)"
+    )
+    return held.select(
+        "row_id", F.row_number().over(by_time).alias("version"), F.col("changed_at").alias("valid_from"), "valid_to", *STOP_TEXT_COLUMNS
+    )
+
+
+def stops_at(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The stop table as it stood at ``moment``, from the table of ``stop_versions``."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment))
+    return versions.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment)))).select(*STOP_COLUMNS)
+
+
 def stale_changes(changes: DataFrame) -> DataFrame:
     """Changes that never take effect, with the change that supersedes them."""
     unique = distinct_changes(changes)

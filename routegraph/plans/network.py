@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from routegraph.operators import cleaning, graph
 from routegraph.operators.ordering import DEFAULT_BUCKET_ROWS
 from routegraph.operators.pagerank import pagerank
+from routegraph.session import checkpoint_dir
 
 DAMPING = {"directed": 0.9, "undirected": 0.9, "multigraph": 0.85}
 
@@ -44,6 +45,15 @@ class Network:
         self.bucket_rows = bucket_rows
         self.pagerank_tol = pagerank_tol
         self._pagerank: DataFrame | None = None
+        self._kept = False
+
+    def keep(self) -> Network:
+        """Work out stations and edges once, for reports that read them several times."""
+        if not self._kept:
+            checkpoint_dir(self.typed.sparkSession)
+            self.stations, self.edges = self.stations.checkpoint(), self.edges.checkpoint()
+            self._kept = True
+        return self
 
     @cached_property
     def stops(self) -> DataFrame:
@@ -125,6 +135,7 @@ class Network:
 
     def station_stats(self) -> DataFrame:
         """Directed statistics: name, degrees, PageRank and line count per station."""
+        self.keep()
         return (
             self.stations.select("station_key", "station_name", "num_lines")
             .join(self.degrees, "station_key")

@@ -334,7 +334,7 @@ def least_connected_multigraph(spark, base_dir, k: int = 10):
 
 def ranking_report(spark, base_dir):
     """The multigraph report's sections as one (section, rank) table."""
-    net = network(spark, base_dir, "multigraph")
+    net = network(spark, base_dir, "multigraph").keep()
     named = net.degrees.join(net.stations, "station_key").withColumnRenamed("station_name", "name")
     ranks = net.pagerank().join(net.stations, "station_key").withColumnRenamed("station_name", "name")
 
@@ -516,6 +516,10 @@ def holdout_split(spark, base_dir):
     return traffic.holdout_split(stations)
 
 
+def exact_holdout_split(spark, base_dir):
+    return traffic.exact_holdout_split(network(spark, base_dir, "directed").stations)
+
+
 class TrafficModel:
     """Labelled station statistics, the split and the forest fitted on it."""
 

@@ -16,7 +16,7 @@ from routegraph.plans import queries as q
 from routegraph.plans.network import Network
 from routegraph.session import fresh_folder
 from routegraph.sources import sinks
-from routegraph.sources.tables import read_revisions, read_route_stops
+from routegraph.sources.tables import read_revisions, read_route_stops, read_stop_csv
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -45,6 +45,40 @@ def stop_revisions_merge(spark: SparkSession, base_dir: str, out_dir: str | None
     return sinks.write_parquet(merged, f"{out}/stops")
 
 
+def stop_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each stop row; ``revisions.stops_at`` looks up the table of a moment in it."""
+    out = _out(spark, out_dir, "stop_history")
+    versions = revisions.stop_versions(read_route_stops(spark, base_dir), read_revisions(spark, base_dir))
+    return sinks.write_parquet(versions, f"{out}/history")
+
+
+def stop_file_run(spark: SparkSession, path: str, header: dict[str, str] | None = None) -> DataFrame:
+    """Station statistics straight from a raw CSV stop file (see ``read_stop_csv``)."""
+    return Network(cleaning.coerce_stops(read_stop_csv(spark, path, header)), cleaning.DIRECTED).station_stats()
+
+
+def own_label_run(
+    spark: SparkSession, base_dir: str, labels: DataFrame, label: str, out_dir: str | None = None, **forest_args
+) -> DataFrame:
+    """Fit and judge the traffic model on a caller's own figures, and score every station.
+
+    ``labels`` has one row per ``station_key`` with the figure in column ``label``; stations
+    without one are scored all the same.  Writes ``holdout_metrics`` (over the held-out
+    stations with a label), ``feature_importance`` and ``predictions``.
+    """
+    out = _out(spark, out_dir, "own_label_run")
+    stats = Network(cleaning.coerce_stops(read_route_stops(spark, base_dir)), cleaning.DIRECTED).station_stats()
+    own = labels.select("station_key", F.col(label).cast("double").alias("label"))
+    rows = sinks.write_parquet(traffic.holdout_split(stats.join(own, "station_key", "left")), f"{out}/labelled_stats")
+    model = traffic.fit_forest(rows.where("not is_test"), "label", **forest_args)
+    scored = traffic.predict(model, rows).select("station_key", "station_name", "is_test", "label", "prediction")
+    scored = sinks.write_parquet(scored, f"{out}/predictions")
+    held = scored.where("is_test and label is not null")
+    sinks.write_parquet(traffic.regression_metrics(held, "label"), f"{out}/holdout_metrics")
+    sinks.write_parquet(traffic.feature_importance(model, spark), f"{out}/feature_importance")
+    return scored
+
+
 def graph_export_nodes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Multigraph node list ``Id,Label``, one row per raw spelling, as CSV."""
     out = _out(spark, out_dir, "graph_export")
@@ -121,7 +155,7 @@ def dashboard_run(spark: SparkSession, base_dir: str, out_dir: str | None = None
     typed = sinks.write_parquet(
         cleaning.coerce_stops(read_route_stops(spark, base_dir)), f"{out}/typed_stops"
     )
-    net = Network(typed, cleaning.UNDIRECTED)
+    net = Network(typed, cleaning.UNDIRECTED).keep()
     palette_dir = base_dir
     tables = {
         "geo_map_points": q._hub_points(net, 6, q.dashboard.GEO_SIZE).select(

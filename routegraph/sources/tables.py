@@ -88,7 +88,7 @@ def read_stop_csv(
     path: str,
     header: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read a raw stop file in CSV, every column as text.
+    """Read a raw stop file in CSV, every column as text.  Empty fields are null, quoted or not.
 
     The header is mapped to fixed names by ``header`` (default: the published
     metro file's header).  ``row_id`` numbers rows 1, 2, ... in file order:
@@ -100,6 +100,7 @@ def read_stop_csv(
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -111,7 +112,7 @@ def read_stop_csv(
     if missing:
         raise ValueError(f"stop file {path} lacks columns {missing}")
     positioned = raw.select(
-        *STOP_TEXT_COLUMNS,
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in STOP_TEXT_COLUMNS],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),

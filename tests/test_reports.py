@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from routegraph.operators import traffic
+from routegraph.operators import revisions, traffic
 from routegraph.operators.ordering import link_sequence
 from routegraph.operators.pagerank import pagerank
 from routegraph.plans import queries, runs
+from routegraph.sources.tables import REVISION_SCHEMA, STOP_SCHEMA
 
 SCHEMA = (
     "row_id long, stop_id string, station_name string, dist_km string, line string, "
@@ -107,3 +110,61 @@ def test_long_lines_split_evenly(spark, value):
     order = [r[0] for r in sorted(rows, key=lambda r: (r[2] or 0, r[0]))]
     assert [r.id for r in linked.orderBy("pos").collect()] == order
     assert {r.id: r.next_id for r in linked.collect()} == dict(zip(order, [*order[1:], None]))
+
+
+def test_exact_split(spark):
+    for n in (0, 1, 3, 22):
+        stations = spark.createDataFrame([(f"s{i}",) for i in range(n)], "station_key string")
+        rows = traffic.exact_holdout_split(stations.repartition(3)).collect()
+        hashed = {r.station_key: r.is_test for r in traffic.holdout_split(stations).collect()}
+        assert len(rows) == n and sum(r.is_test for r in rows) == -(-n // 4)
+        sizes = Counter(r.fold for r in rows)
+        assert sorted(sizes) == list(range(min(n, 5))) and max(sizes.values(), default=0) - min(sizes.values(), default=0) <= 1
+        held = {r.station_key for r in rows if r.is_test}
+        hashed_held = {key for key, is_test in hashed.items() if is_test}
+        assert held <= hashed_held or hashed_held <= held  # the same draw, cut elsewhere
+
+
+def test_versions_of_stops(spark):
+    """Made-up changes: copies, ties in time, a deleted row that comes back, a change without a difference."""
+    day = [datetime(2026, 1, d) for d in range(1, 9)]
+    image = lambda name: ("1", name, "0", "L", None, None, None, None)
+    stops = spark.createDataFrame([(1, *image("a")), (2, *image("b"))], STOP_SCHEMA)
+    changes = [
+        (5, 1, "update", day[3], day[3], *image("a3")), (4, 1, "update", day[3], day[4], *image("lost")),
+        (1, 1, "delete", day[1], day[6], *[None] * 8), (1, 1, "delete", day[1], day[6], *[None] * 8),
+        (6, 3, "insert", day[2], day[2], *image("c")), (7, 3, "update", day[5], day[5], *image("c")),
+    ]
+    versions = revisions.stop_versions(stops, spark.createDataFrame(changes, REVISION_SCHEMA))
+    assert sorted((r.row_id, r.version, r.station_name, r.valid_from, r.valid_to) for r in versions.collect()) == [
+        (1, 1, "a", None, day[1]), (1, 2, "a3", day[3], None), (2, 1, "b", None, None), (3, 1, "c", day[2], day[5]), (3, 2, "c", day[5], None)
+    ]
+    at = lambda moment: sorted(r.station_name for r in revisions.stops_at(versions, moment).collect())
+    assert at(day[0]) == ["a", "b"] and at(day[1]) == ["b"] and at(day[3]) == ["a3", "b", "c"]
+
+
+def test_run_from_a_stop_file(spark, tmp_path):
+    """A made-up file with columns out of order, quotes, commas, backslashes, line breaks and empty fields."""
+    (tmp_path / "stops.csv").write_text(
+        "Metro Line,Station Names,ID (Station ID),Dist. From First Station(km),Opened(Year),Layout,Latitude,Longitude\n"
+        'L," A ""x"", y",1,0,,,28.5,77\nL,B\\,2,1,,,28.5,77\nL,"C\nd",3,2,,,28.5,77\nL,"",4,3,,,28.5,77\n"",E,5,4,,,28.5,77\nL,b\\,6,5,,,28.5,77\n'
+    )
+    found = {r.station_name: (r.in_degree, r.out_degree) for r in runs.stop_file_run(spark, str(tmp_path)).collect()}
+    assert found == {' A "x", y': (0, 1), "B\\": (2, 1), "C\nd": (1, 1)}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        runs.stop_file_run(spark, str(tmp_path / "nowhere"))
+
+
+def test_own_label(spark, small_dir, tmp_path):
+    stats = queries.station_degrees(spark, small_dir)
+    labels = stats.where("degree > 1").select("station_key", (stats.degree * 10).alias("degree"))  # named like a feature
+    scored = runs.own_label_run(spark, small_dir, labels, "degree", str(tmp_path), trees=10)
+    rows = scored.collect()
+    assert len(rows) == stats.count() and all(r.prediction is not None for r in rows)
+    assert sum(r.label is not None for r in rows) == labels.count() < len(rows)
+    held = [abs(r.label - r.prediction) for r in rows if r.is_test and r.label is not None]
+    metrics = spark.read.parquet(f"{tmp_path}/holdout_metrics").first()
+    assert (metrics.n_test, metrics.mae) == (len(held), pytest.approx(sum(held) / len(held))) and metrics.r2 > 0.5
+    assert spark.read.parquet(f"{tmp_path}/feature_importance").orderBy("place").first().importance > 0.2
+    with pytest.raises(ValueError, match="label"):
+        runs.own_label_run(spark, small_dir, labels.limit(0), "degree", str(tmp_path / "none"))
