@@ -6,7 +6,7 @@ sends their words to the sources' quotas.  Taking a document again costs more
 each time, so the flow repeats words only where a quota needs it.  The flow says
 how many words of each pattern to take.  Every document is taken whole as often
 as that goes into the pattern's size; the rest goes to documents in the order of
-a seeded hash, as many as come nearest to it.
+a seeded hash, as many as fit, and then to the largest others that still fit.
 
 Special cases: a null text has size 0 and is never taken; a null source is a
 source of its own, after all others; repeated rows count as documents of their
@@ -27,6 +27,9 @@ from routegraph.llm.tables import stored
 #: Bins of the seeded hash.  Only the bin where a pattern's rest runs out is sorted.
 BINS = 4096
 
+#: Documents of about one size that may fill what a pattern's rest leaves open.
+FILLERS = 8
+
 
 def n_words(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
@@ -155,14 +158,31 @@ def mix_sources(
     bins = bins.select("_pattern", "_bin", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     inside = Window.partitionBy("_pattern", "_bin").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_before") + F.coalesce(F.sum("size").over(inside), F.lit(0))
-    again = (F.col("_rest") > 0) & (2 * before + F.col("size") <= 2 * F.col("_rest"))
-    return (
-        rows.join(bins, ["_pattern", "_bin"])
-        .join(plan, "_pattern", "left")
-        .withColumn("_again", again.cast("long"))
-        .select(
-            id_col, "sources", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
-            F.coalesce("target", F.lit(0.0)).alias("target"),
-            F.coalesce(F.col("size") * (F.col("_whole") + F.col("_again")), F.lit(0)).alias("taken"),
-        )
+    again = (F.col("_rest") > 0) & (before + F.col("size") <= F.col("_rest"))
+    rows = rows.join(bins, ["_pattern", "_bin"]).join(plan, "_pattern", "left")
+    rows = rows.withColumn("_again", F.coalesce(again.cast("long"), F.lit(0))).withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(rows, "mix-taken")
+    return rows.join(_fillers(rows), "_row", "left").select(
+        id_col, "sources", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
+        F.coalesce("target", F.lit(0.0)).alias("target"),
+        F.coalesce(F.col("size") * (F.col("_whole") + F.col("_again") + F.coalesce("_filler", F.lit(0))), F.lit(0)).alias("taken"),
     )
+
+
+def _fillers(rows: DataFrame) -> DataFrame:
+    """Rows (``_row``) that fill what those taken ``_again`` leave of their pattern's ``_rest``.
+
+    The smallest documents of each power of two are on offer; larger ones go first.
+    """
+    gaps = rows.groupBy("_pattern").agg((F.first("_rest") - F.sum(F.col("size") * F.col("_again"))).alias("_gap"))
+    smallest = Window.partitionBy("_pattern", F.floor(F.log2("size"))).orderBy("size", "_order", "_row")
+    offers = rows.where("_again = 0 and size > 0").join(gaps, "_pattern").where("size <= _gap")
+    offers = offers.withColumn("_place", F.row_number().over(smallest)).where(F.col("_place") <= FILLERS)
+
+    def fill(state: Column, offer: Column) -> Column:
+        taken = F.struct((state["gap"] - offer["size"]).alias("gap"), F.array_append(state["rows"], offer["_row"]).alias("rows"))
+        return F.when(offer["size"] <= state["gap"], taken).otherwise(state)
+
+    offers = offers.groupBy("_pattern").agg(F.first("_gap").alias("_gap"), F.sort_array(F.collect_list(F.struct("size", "_row")), False).alias("_offers"))
+    start = F.struct(F.col("_gap").alias("gap"), F.array().cast("array<long>").alias("rows"))
+    return offers.select(F.explode(F.aggregate("_offers", start, fill, lambda state: state["rows"])).alias("_row"), F.lit(1).alias("_filler"))

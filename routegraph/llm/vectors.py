@@ -175,9 +175,9 @@ def link_vectors(
     everyone = vectors.select(F.col(id_col).cast("long").alias("vec_id")).where("vec_id is not null").distinct()
     rows = _rows(vectors, id_col, vector_col)
     largest = F.array_max(F.transform("v", F.abs))
-    rows = rows.where(largest > 0).withColumn("v", F.transform("v", lambda x: x / largest))
+    rows = rows.where(largest > 0).withColumn("v", _divided(largest))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    rows = rows.withColumn("v", F.transform("v", lambda x: x / length))
+    rows = rows.withColumn("v", _divided(length))
     rows = stored(rows, "vectors")
     classes = rows.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     size = rows.select(F.size("v")).first()
@@ -216,6 +216,11 @@ def link_vectors(
     )
 
 
+def _divided(by: Column) -> Column:
+    """Vector ``v`` divided by a number, which the outer function works out once, not for every component."""
+    return F.transform(F.array(by), lambda once: F.transform("v", lambda x: x / once))[0]
+
+
 def _linked(group: pa.Table, directions: np.ndarray, window: float, needed: int, cosine: float) -> pa.Table:
     """Links between two sorted blocks, or within one: how many each row has, and its local root."""
     ids, copies, vectors = np.asarray(group.column("id")), np.asarray(group.column("n")), _matrix(group)

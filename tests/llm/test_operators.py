@@ -186,6 +186,16 @@ def test_mix_meets_its_targets(spark, docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_long_documents_do_not_keep_a_source_from_its_target(spark):
+    """Made-up texts: a few very long ones among short ones, also twice the same."""
+    sizes = [3000, 2000, 900] + [70, 40, 40, 13, 7, 5, 3, 2, 1, 1] * 8
+    rows = [(i, "w " * size, source) for source in "abc" for i, size in enumerate(sizes)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "abc":
+        own = [r for r in mixed if r.sources == [source]]
+        assert len(own) == len(sizes) and abs(sum(r.taken for r in own) - own[0].target) <= 1
+
+
 def test_shares_and_flow():
     assert mixing.capped_shares([100, 10, 100], [1, 2, 3], 3) == pytest.approx([45, 30, 135])
     # The shared pattern serves the second source, which has little of its own.
