@@ -167,4 +167,4 @@ def test_own_label(spark, small_dir, tmp_path):
     assert (metrics.n_test, metrics.mae) == (len(held), pytest.approx(sum(held) / len(held))) and metrics.r2 > 0.5
     assert spark.read.parquet(f"{tmp_path}/feature_importance").orderBy("place").first().importance > 0.2
     with pytest.raises(ValueError, match="label"):
-        runs.own_label_run(spark, small_dir, labels.limit(0), "degree", str(tmp_path / "none"))
+        traffic.fit_forest(spark.read.parquet(f"{tmp_path}/labelled_stats").where("label is null"), "label")
