@@ -80,7 +80,8 @@ def top_scores(
     queries = rows.where(F.col("id") % every == 0)
     n_rows, n_queries = rows.count(), queries.count()
     row_blocks, query_blocks = math.ceil(n_rows / BLOCK) or 1, math.ceil(n_queries / QUERY_BLOCK) or 1
-    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))  # the same on every run
+    # The same on every run, and of the type that exploded blocks have: a cogroup matches no int with a long.
+    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     right = rows.withColumn("r", block(row_blocks)).withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
 
     def dealt(queries: DataFrame) -> DataFrame:

@@ -92,6 +92,17 @@ def test_top_scores_equal_brute_force(spark, embeddings, monkeypatch):
     assert vectors.top_scores(embeddings.limit(0)).count() == 0
 
 
+def test_top_scores_find_blocks_in_other_partitions(spark, embeddings, monkeypatch):
+    whole = sorted(tuple(r) for r in vectors.top_scores(embeddings).collect())
+    monkeypatch.setattr(vectors, "BLOCK", 20)
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert sorted(tuple(r) for r in vectors.top_scores(embeddings).collect()) == whole and len(whole) == 8 * 20
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_linked_vectors_equal_brute_force(spark, embeddings, monkeypatch):
     monkeypatch.setattr(vectors, "QUERY_BLOCK", 40)
     unit = _vectors() / np.linalg.norm(_vectors(), axis=1, keepdims=True)
