@@ -38,20 +38,20 @@ DEFAULT_LINE_BUCKETS = 64
 
 def stop_stream(spark: SparkSession, folder: str, pattern: str = "route_stops*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Raw stop rows arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(STOP_SCHEMA).option("pathGlobFilter", pattern)
+    """Raw stop rows arriving in ``folder`` as Parquet files, or in table folders that match ``pattern``."""
+    reader = spark.readStream.schema(STOP_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*STOP_COLUMNS)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}").select(*STOP_COLUMNS)
 
 
 def revision_stream(spark: SparkSession, folder: str, pattern: str = "stop_revisions*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
-    """Change-feed rows arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(REVISION_SCHEMA).option("pathGlobFilter", pattern)
+    """Change-feed rows arriving in ``folder`` as Parquet files, or in table folders that match ``pattern``."""
+    reader = spark.readStream.schema(REVISION_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*REVISION_SCHEMA.fieldNames())
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}").select(*REVISION_SCHEMA.fieldNames())
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, handler, once: bool) -> StreamingQuery:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routegraph.operators import cleaning, dashboard, graph, revisions
+from routegraph.plans import queries
 from routegraph.plans.network import Network
 from routegraph.sources.tables import read_revisions, read_route_stops
 from routegraph.sources.versions import read_latest
@@ -105,3 +106,13 @@ def test_stream_current_stops(spark, feeds, small_dir):
     expected = revisions.merge_changes(base, read_revisions(spark, small_dir))
     got = read_latest(spark, f"{out}/current")
     assert_same_rows(_rows(got, expected.columns), _rows(expected, expected.columns))
+
+
+def test_streams_read_tables_that_are_folders(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="rg-stream-folders-")
+    stops, changes = read_route_stops(spark, small_dir), read_revisions(spark, small_dir)
+    stops.repartition(3).write.parquet(f"{base}/route_stops.parquet")
+    changes.repartition(2).write.parquet(f"{base}/stop_revisions.parquet")
+    assert_same_rows(queries.stream_stations_per_line(spark, base), queries.stations_per_line(spark, small_dir))
+    merged = revisions.merge_changes(stops, changes)
+    assert_same_rows(queries.stop_revisions_stream(spark, base), merged)
