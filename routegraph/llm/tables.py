@@ -1,17 +1,5 @@
 """Tables that an operator writes between its steps."""
 
-from __future__ import annotations
+from routegraph.session import stored
 
-from pyspark.sql import DataFrame
-
-from routegraph.session import fresh_folder
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The same rows, written to the shared checkpoint folder and read from there.
-
-    Later steps then neither repeat the work nor depend on an executor's disk.
-    """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -130,6 +130,27 @@ def test_pagerank_matches_linear_algebra(spark, small_dir):
     assert sum(ranks.values()) == pytest.approx(1.0, rel=1e-9)
 
 
+@pytest.mark.parametrize("undirected,most", [(False, 110), (True, 40)])
+def test_pagerank_over_many_blocks_and_busy_sources(spark, monkeypatch, undirected, most):
+    from routegraph.operators import pagerank as ranking
+
+    monkeypatch.setattr(ranking, "BLOCK", 20)
+    links = {(f"s{i}", f"s{i * 7 % 41}"): i % 3 + 1 for i in range(40)} | {("s0", f"s{i}"): 1 for i in range(1, 40)}
+    keys = [f"s{i}" for i in range(45)]
+    vertices = spark.createDataFrame([(k,) for k in keys], "key string")
+    edges = spark.createDataFrame([(*ends, w) for ends, w in links.items()], "src string, dst string, weight long")
+    found = ranking.pagerank(vertices, edges, 0.9, undirected=undirected, hot_out_edges=10)
+    both = dict(links)
+    if undirected:
+        for (s, t), w in links.items():
+            both[t, s] = both.get((t, s), 0) + w
+            if s == t:
+                both[s, t] = 2 * w
+    exact = _exact_pagerank(keys, both, 0.9)
+    ranks = {r.key: r.pagerank for r in found.ranks.collect()}
+    assert ranks == {k: pytest.approx(exact[k], rel=2e-5) for k in keys} and found.rounds <= most
+
+
 def test_fixed_rounds_equal_textbook_iteration(typed):
     net = _net(typed, "directed")
     got = {r.station_key: r.pagerank for r in net.fixed_round_pagerank(3).collect()}
