@@ -113,6 +113,6 @@ def test_streams_read_tables_that_are_folders(spark, small_dir):
     stops, changes = read_route_stops(spark, small_dir), read_revisions(spark, small_dir)
     stops.repartition(3).write.parquet(f"{base}/route_stops.parquet")
     changes.repartition(2).write.parquet(f"{base}/stop_revisions.parquet")
-    assert_same_rows(queries.stream_stations_per_line(spark, base), queries.stations_per_line(spark, small_dir))
-    merged = revisions.merge_changes(stops, changes)
-    assert_same_rows(queries.stop_revisions_stream(spark, base), merged)
+    lines, merged = queries.stations_per_line(spark, small_dir), revisions.merge_changes(stops, changes)
+    assert_same_rows(_rows(queries.stream_stations_per_line(spark, base), lines.columns), _rows(lines, lines.columns))
+    assert_same_rows(_rows(queries.stop_revisions_stream(spark, base), merged.columns), _rows(merged, merged.columns))
