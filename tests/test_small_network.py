@@ -216,7 +216,7 @@ def test_names_and_numbers(spark):
              "28,61", "", "1e999", " 3 "]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     vals = [r.v for r in df.select(parse_decimal("t").alias("v")).collect()]
-    assert vals == [1.0, 7.0, -25.0, 0.5, 1.0, None, None, None, None, None, None, None, None, 3.0]
+    assert vals == [1.0, 7.0, -25.0, 0.5, 1.0, None, None, None, None, None, None, None, None, 3.0, 7.5, None, 1.0, None, float("1" * 20)]
 
 
 def test_hashed_uniform_known_value(spark):
