@@ -130,7 +130,7 @@ def test_pagerank_matches_linear_algebra(spark, small_dir):
     assert sum(ranks.values()) == pytest.approx(1.0, rel=1e-9)
 
 
-@pytest.mark.parametrize("undirected,most", [(False, 110), (True, 40)])
+@pytest.mark.parametrize("undirected,most", [(False, 110), (True, 25)])
 def test_pagerank_over_many_blocks_and_busy_sources(spark, monkeypatch, undirected, most):
     from routegraph.operators import pagerank as ranking
 
