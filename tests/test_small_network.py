@@ -213,7 +213,8 @@ def test_names_and_numbers(spark):
     labels = [r.k for r in df.select(clean_label("n").alias("k")).collect()]
     assert labels[0] == "A b"
     texts = ["1", " 7.0 ", "-2.5e1", ".5", "1.", "NA", "NaN", "Infinity", "1d", "1.5 km",
-             "28,61", "", "1e999", " 3 "]
+             "28,61", "", "1e999", " 3 ",
+             "+07.50", "0x10", "1\n", "9" * 400, "1" * 20]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     vals = [r.v for r in df.select(parse_decimal("t").alias("v")).collect()]
     assert vals == [1.0, 7.0, -25.0, 0.5, 1.0, None, None, None, None, None, None, None, None, 3.0, 7.5, None, 1.0, None, float("1" * 20)]
