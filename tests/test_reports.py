@@ -52,6 +52,12 @@ def test_station_rankings(spark, base):
     assert ranks["c"] > ranks["b"] * 0.5 > 0 and sum(ranks.values()) == pytest.approx(1)
 
 
+def test_numbers_are_parsed_once_a_row(spark, base):
+    plan = queries.clean_stops_undirected(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    once = queries.coerce_stops(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == once.count("RLIKE") > 0
+
+
 def test_edge_segments_and_feature_table(spark, base):
     assert queries.edge_segments(spark, base).count() == 3
     stats = {r.station_key: (r.degree, r.in_degree, r.out_degree, r.num_lines) for r in queries.station_stats(spark, base).collect()}
