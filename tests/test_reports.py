@@ -58,6 +58,11 @@ def test_numbers_are_parsed_once_a_row(spark, base):
     assert plan.count("RLIKE") == once.count("RLIKE") > 0
 
 
+def test_map_points_come_from_stations_worked_out_once(spark, base):
+    points = queries.geo_map_points(spark, base)
+    assert points.count() == 5 and not [file for file in points.inputFiles() if "route_stops" in file]
+
+
 def test_edge_segments_and_feature_table(spark, base):
     assert queries.edge_segments(spark, base).count() == 3
     stats = {r.station_key: (r.degree, r.in_degree, r.out_degree, r.num_lines) for r in queries.station_stats(spark, base).collect()}
