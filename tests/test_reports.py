@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from routegraph.operators import revisions, traffic
 from routegraph.operators.ordering import link_sequence
@@ -90,6 +91,18 @@ def test_folds_follow_the_number_of_stations(spark):
     assert model.cross_validated().first()["k"] == 5
 
 
+def test_forest_learns_alike_stations_as_weighted_rows(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "FOREST_ROWS", 1000)
+    kinds = ["id % 2 + 1 as degree", "1L as in_degree", "id % 2 as out_degree", "double(0.001 + id % 2) as pagerank", "1L as num_lines"]
+    rows = spark.range(5000).selectExpr("concat('s', id) as station_key", *kinds, f"double(id) as {traffic.LABEL}")
+    merged = traffic.merged_rows(rows).toPandas()
+    assert len(merged) == 2 * traffic.FOREST_PARTS
+    assert merged.groupby("degree")["weight"].sum().tolist() == [2500, 2500]
+    assert (merged["weight"] * merged[traffic.LABEL]).sum() == pytest.approx(4999 * 2500)
+    found = traffic.predict(traffic.fit_forest(rows.withColumn(traffic.LABEL, F.col("degree") * 10.0), trees=3), rows)
+    assert {(r.degree, r.prediction) for r in found.select("degree", "prediction").distinct().collect()} == {(1, 10.0), (2, 20.0)}
+
+
 def test_merged_stops_can_be_written_again(spark, base):
     image = ", ".join(f"{c} string" for c in ("stop_id", "station_name", "dist_km", "line", "opened", "layout", "lat", "lon"))
     spark.sql("SET TIME ZONE 'UTC'")
