@@ -103,6 +103,23 @@ def test_forest_learns_alike_stations_as_weighted_rows(spark, monkeypatch):
     assert {(r.degree, r.prediction) for r in found.select("degree", "prediction").distinct().collect()} == {(1, 10.0), (2, 20.0)}
 
 
+def test_revised_statistics_merge_the_changes_once(spark, base):
+    row = (1, 7, "update", datetime(2026, 1, 1), datetime(2026, 1, 1), "1", "New End", "9", "L9", None, None, "28.5", "77.0")
+    changes = spark.createDataFrame([row], REVISION_SCHEMA)
+    changes.write.parquet(f"{base}/stop_revisions.parquet")
+    merges = []
+    once = queries.stored
+
+    def stored(df, purpose):
+        merges.append(purpose)
+        return once(df, purpose)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(queries, "stored", stored)
+        names = {r.station_name for r in queries.revised_station_stats(spark, base).collect()}
+    assert merges == ["revised-stops"] and "New End" in names
+
+
 def test_merged_stops_can_be_written_again(spark, base):
     image = ", ".join(f"{c} string" for c in ("stop_id", "station_name", "dist_km", "line", "opened", "layout", "lat", "lon"))
     spark.sql("SET TIME ZONE 'UTC'")
