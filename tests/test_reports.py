@@ -103,7 +103,8 @@ def test_forest_learns_alike_stations_as_weighted_rows(spark, monkeypatch):
     assert {(r.degree, r.prediction) for r in found.select("degree", "prediction").distinct().collect()} == {(1, 10.0), (2, 20.0)}
 
 
-def test_revised_statistics_merge_the_changes_once(spark, base):
+def test_revised_statistics_merge_the_changes_once(spark):
+    base = _folder(spark, [("L1", "A", 0), ("L1", "B", 1)])
     row = (1, 7, "update", datetime(2026, 1, 1), datetime(2026, 1, 1), "1", "New End", "9", "L9", None, None, "28.5", "77.0")
     changes = spark.createDataFrame([row], REVISION_SCHEMA)
     changes.write.parquet(f"{base}/stop_revisions.parquet")
